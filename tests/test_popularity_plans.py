@@ -1,0 +1,10 @@
+from encore.plans.data import SPLIT_COUNTS_SQL
+from encore.plans import popularity as plans
+
+from tests.oracle import assert_frames_match, run_duckdb
+
+
+def test_top100_validation_matches_sql(spark, sf001):
+    got = plans.popularity_top100_validation(spark, sf001)
+    want = run_duckdb(SPLIT_COUNTS_SQL + plans.POPULARITY_TOP100_VALIDATION_SQL, sf001)
+    assert_frames_match(got, want)
