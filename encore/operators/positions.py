@@ -82,8 +82,9 @@ def running_positions(df: DataFrame, group_cols: list[str], order_cols: list,
     """Add, per row, the weight of the rows of its group that sort before it.
 
     ``group_cols`` may be empty (one global group, e.g. a dense numbering of
-    every key).  Rows order by ``order_cols`` ascending with NULLs first;
-    strings order by their UTF-8 bytes.  Rows equal on group and order
+    every key).  Rows order by ``order_cols``: a column name sorts ascending
+    with NULLs first, a Column is used as the sort order it states; strings
+    order by their UTF-8 bytes.  Rows equal on group and order
     columns get distinct, arbitrary slots, so callers either make the order
     unique or give identical rows one row with a ``weight``.
 
@@ -95,7 +96,7 @@ def running_positions(df: DataFrame, group_cols: list[str], order_cols: list,
     weighted = df.withColumn(
         _WEIGHT, (F.col(weight) if weight else F.lit(1)).cast("long"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + [
-        (F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in order_cols]
+        F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_cols]
     ranged = weighted.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     out_schema = T.StructType(ranged.schema.fields + [
         T.StructField(_PID, T.IntegerType(), False),
