@@ -32,7 +32,7 @@ def write_sorted(df: DataFrame, path: str, mode: str = "errorifexists",
        .write.mode(mode).parquet(path))
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def filesystem_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,7 +41,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 def committed_attempt(spark: SparkSession, target: str) -> str | None:
     """The data folder a completed write of ``target`` committed, if any."""
-    fs, hpath = _fs_and_path(spark, target)
+    fs, hpath = filesystem_path(spark, target)
     if not fs.exists(hpath):
         return None
     jvm = spark.sparkContext._jvm
