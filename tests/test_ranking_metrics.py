@@ -61,3 +61,16 @@ def test_means_match_ranking_evaluator(spark, lists, bounded):
                                 ("precisionAtK", "precision", {"k": 3})):
         evaluator = RankingEvaluator(predictionCol="p", labelCol="t", metricName=metric, **extra)
         assert means[name] == pytest.approx(evaluator.evaluate(as_double)), name
+
+
+def test_array_expressions_match_brute_force(spark, lists):
+    from encore.functions.ranking import average_precision, ndcg_at_k, precision_at_k
+    p, t = F.col("predicted"), F.col("relevant")
+    got = {r.user_id: r for r in lists.select(
+        "user_id", average_precision(p, t).alias("ap"), ndcg_at_k(p, t, 3).alias("ndcg"),
+        precision_at_k(p, t, 3).alias("precision")).collect()}
+    for user, (pred, rel) in enumerate(CASES):
+        ap, ndcg, precision = brute(pred, set(rel), 3)
+        assert got[user].ap == pytest.approx(ap)
+        assert got[user].ndcg == pytest.approx(ndcg)
+        assert got[user].precision == pytest.approx(precision)
