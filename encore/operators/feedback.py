@@ -36,9 +36,12 @@ def interaction_counts(pair_counts: DataFrame, item_map: DataFrame) -> DataFrame
 
 
 def relevant_pairs(counts: DataFrame) -> DataFrame:
-    """Distinct (user, recording id) pairs of a count table: the truth set."""
+    """The (user, recording id) pairs of a count table: the truth set.
+
+    A count table has one row per (split, user, id) already, so this is a
+    projection; no shuffle is needed to make the pairs distinct."""
     keys = [c for c in ("split",) if c in counts.columns]
-    return counts.select(*keys, USER, ITEM_ID).distinct()
+    return counts.select(*keys, USER, ITEM_ID)
 
 
 def relevant_items(counts: DataFrame) -> DataFrame:

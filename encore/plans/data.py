@@ -68,20 +68,39 @@ class ListenData:
                                                  "n_events")
         return train.unionByName(validation).unionByName(test)
 
+    def _split_key_counts(self, split: str) -> DataFrame:
+        if split == "test":
+            return count_pairs(self.test_log)
+        column = "n_train" if split == "train" else "n_validation"
+        parts = split_pair_counts(self.sequenced)
+        return parts.where(F.col(column) > 0).select(USER, KEY, F.col(column).alias("n_events"))
+
     @cached_property
-    def counts(self) -> DataFrame:
-        """``(split, user_id, recording_id, n_events)``, materialized."""
-        return materialize(interaction_counts(self.key_counts, self.item_map))
+    def _split_counts(self) -> dict:
+        return {}
 
     def split_counts(self, split: str) -> DataFrame:
-        """Counts of one split, without the split column."""
-        return self.counts.where(F.col("split") == split).select(USER, ITEM_ID, "n_events")
+        """``(user_id, recording_id, n_events)`` of one split, materialized
+        on first use; each split is its own checkpoint, so a job that reads
+        one split never scans the others."""
+        if split not in self._split_counts:
+            keyed = self._split_key_counts(split).withColumn("split", F.lit(split))
+            encoded = interaction_counts(keyed, self.item_map)
+            self._split_counts[split] = materialize(encoded.select(USER, ITEM_ID, "n_events"))
+        return self._split_counts[split]
+
+    @property
+    def counts(self) -> DataFrame:
+        """``(split, user_id, recording_id, n_events)`` over all three splits."""
+        frames = [self.split_counts(s).select(F.lit(s).alias("split"), USER, ITEM_ID,
+                                              "n_events")
+                  for s in ("train", "validation", "test")]
+        return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
-    @cached_property
+    @property
     def train_counts(self) -> DataFrame:
         return self.split_counts("train")
 
-
 # DuckDB statement prefix that restates the split, the id map and the counts
 # over views named after the logs; the reference queries of the jobs build on
 # it.  It ends inside a WITH list, so a job's query appends ", name AS (...)"
