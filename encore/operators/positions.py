@@ -14,7 +14,7 @@ numbers with a range shuffle instead:
    partitions; it is broadcast back, its size bounded by the partition count.
 
 The range boundaries are sampled, so the partition-local result is
-checkpointed before the edges are read from it: a recomputation can then not
+written to a table before the edges are read from it: a recomputation can then not
 move a row to a different partition.
 """
 

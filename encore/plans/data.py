@@ -8,7 +8,7 @@ derives, once per job and on demand:
 * per-split interaction counts ``(split, user_id, recording_id, n_events)``
   for 'train', 'validation' and 'test', NULL user or key left out.
 
-Derived tables that several branches of a job read are checkpointed, so each
+Derived tables that several branches of a job read are written once, so each
 is computed once and a lost executor does not replay the whole lineage.
 """
 
@@ -81,7 +81,7 @@ class ListenData:
 
     def split_counts(self, split: str) -> DataFrame:
         """``(user_id, recording_id, n_events)`` of one split, materialized
-        on first use; each split is its own checkpoint, so a job that reads
+        on first use; each split is its own written table, so a job that reads
         one split never scans the others."""
         if split not in self._split_counts:
             keyed = self._split_key_counts(split).withColumn("split", F.lit(split))

@@ -8,6 +8,7 @@ UTC session clock, because listen times are UTC instants.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,14 +72,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table below the checkpoint folder and read
+    it back, cutting its lineage.
 
     Used where a result must not change if recomputed (sampled range
-    boundaries, partition-local numbering) and where a long lineage would
-    make task retries expensive.
+    boundaries, partition-local numbering), where several branches of a job
+    read the same table, and where a long lineage would make task retries
+    expensive.  A written table, unlike an RDD checkpoint, gives the
+    optimizer its real size, and later reads prune columns and push filters.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
