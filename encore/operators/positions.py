@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.session import materialize, shuffle_partitions
+from encore.session import materialize
 
 _PID = "_rp_pid"
 _LOCAL_BEFORE = "_rp_local_before"
@@ -91,13 +91,18 @@ def running_positions(df: DataFrame, group_cols: list[str], order_cols: list,
     Adds ``before`` (0-based: total weight of earlier rows in the group) and
     ``total`` (the group's total weight), both ``bigint``.
     """
-    spark = df.sparkSession
-    parts = num_partitions or shuffle_partitions(spark)
     weighted = df.withColumn(
         _WEIGHT, (F.col(weight) if weight else F.lit(1)).cast("long"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + [
         F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_cols]
-    ranged = weighted.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges into partitions of its advisory size; merged ranges are still
+    # contiguous, so the numbering below holds either way.
+    if num_partitions:
+        ranged = weighted.repartitionByRange(num_partitions, *keys)
+    else:
+        ranged = weighted.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys)
     out_schema = T.StructType(ranged.schema.fields + [
         T.StructField(_PID, T.IntegerType(), False),
         T.StructField(_LOCAL_BEFORE, T.LongType(), False),

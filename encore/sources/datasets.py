@@ -17,7 +17,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.session import shuffle_partitions
 from encore.sources.listens import TS, USER
 
 _COMMIT = "_commit"
@@ -27,8 +26,7 @@ def write_sorted(df: DataFrame, path: str, mode: str = "errorifexists",
                  sort_cols=(USER, TS)) -> None:
     """Write ``df`` as Parquet ordered by ``sort_cols`` (NULLs first)."""
     keys = [df[c].asc_nulls_first() for c in sort_cols]
-    parts = shuffle_partitions(df.sparkSession)
-    (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
        .write.mode(mode).parquet(path))
 
 

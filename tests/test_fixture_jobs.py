@@ -93,3 +93,23 @@ def test_null_fields_keep_rows_and_map(spark, tmp_path):
     assert encoded.count() == 26
     nulls = encoded.where(F.col("recording_id").isNull()).count()
     assert nulls == 1
+
+
+def test_empty_log_gives_empty_results(spark, tmp_path):
+    folder = write_logs(spark, str(tmp_path / "logs"), train=[], test=[], small=[])
+    data = ListenData(spark, folder)
+    assert data.item_map.count() == 0
+    assert data.sequenced.count() == 0
+    result = popularity.popularity_top100_validation(spark, folder).collect()[0]
+    assert result.n_users == 0 and result.map is None
+
+
+def test_positions_hold_across_many_partitions(spark):
+    from encore.operators.positions import running_positions
+    # One heavy group spread over every partition, plus small groups.
+    data = [(1, i) for i in range(500)] + [(u, i) for u in range(2, 40) for i in range(3)]
+    df = spark.createDataFrame(data, "g long, o long")
+    got = running_positions(df, ["g"], ["o"], num_partitions=16).collect()
+    for r in got:
+        assert r.n_before == r.o
+        assert r.n_group == (500 if r.g == 1 else 3)
