@@ -24,7 +24,7 @@ from encore.operators.split import (sequence_rows, train_rows, user_boundaries,
 from encore.plans.data import ListenData
 from encore.session import ensure_checkpoint_dir
 from encore.sources.datasets import write_once, write_sorted
-from encore.sources.listens import EVENT_COLUMNS, KEY, TS, USER
+from encore.sources.listens import EVENT_COLUMNS, KEY, USER
 
 TOP_K = 100
 
