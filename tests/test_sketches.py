@@ -49,3 +49,21 @@ def test_popularity_top100_exact(spark, sf001):
     got = sketches.approx_popularity_top100(spark, sf001).orderBy("position").collect()
     assert [r.recording_msid for r in got] == [k for k, _ in want]
     assert all(abs(r.est_score - s) < 1e-9 for r, (_, s) in zip(got, want))
+
+
+def test_listener_sample_share_and_completeness(spark, sf001):
+    from encore.plans.audit import sample_train_small
+    path = f"{sf001}/interactions_train.parquet"
+    users = [u for (u,) in exact("SELECT DISTINCT user_id FROM LOG WHERE user_id IS NOT NULL",
+                                 path)]
+    sample = sample_train_small(spark, sf001)
+    kept = {r.user_id for r in sample.select("user_id").distinct().collect()}
+    share = len(kept) / len(users)
+    assert abs(share - 0.1) <= 4 * (0.09 / len(users)) ** 0.5
+    per_user = dict(exact("SELECT user_id, COUNT(*) FROM LOG WHERE user_id IS NOT NULL "
+                          "GROUP BY user_id", path))
+    got = {r.user_id: r["count"] for r in sample.groupBy("user_id").count().collect()}
+    assert got == {u: per_user[u] for u in kept}
+    again = {r.user_id for r in sample_train_small(spark, sf001).select("user_id")
+             .distinct().collect()}
+    assert again == kept
