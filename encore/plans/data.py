@@ -102,7 +102,7 @@ class ListenData:
         return self.split_counts("train")
 
 # DuckDB statement prefix that restates the split, the id map and the counts
-# over views named after the logs; the reference queries of the jobs build on
+# over views named after the logs; the SQL restatements of the jobs build on
 # it.  It ends inside a WITH list, so a job's query appends ", name AS (...)"
 # and a final SELECT.
 SPLIT_COUNTS_SQL = """
