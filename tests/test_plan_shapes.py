@@ -59,3 +59,9 @@ def test_key_numbering_never_sorts_all_keys_in_one_task(data, capsys):
     # only single-partition step is the edge table of two rows per partition.
     assert text.count("SinglePartition") <= 1
     assert "BroadcastHashJoin" in text
+
+
+def test_ranked_truth_cuts_each_partition_before_the_shuffle(data, capsys):
+    from encore.operators.feedback import top_items_per_user
+    ranked = top_items_per_user(data.split_counts("validation"), k=100, keep_ties=True)
+    assert "WindowGroupLimit" in plan_of(ranked, capsys)
