@@ -112,3 +112,21 @@ def test_als_predictions_finite(spark, rank):
     scored = score_pairs(model, held).collect()
     assert len(scored) == 1600
     assert all(r.prediction == r.prediction for r in scored)
+
+
+def test_warp_pair_scores_are_factor_dot_products(spark):
+    import numpy as np
+    from encore.operators.warp import score_pairs as warp_scores
+    train, held = planted(spark)
+    model = fit_warp(train.select("user_id", "recording_id"),
+                     spark.range(80).select(F.col("id").cast("int").alias("recording_id")),
+                     "user_id", "recording_id", rank=4, epochs=1)
+    users = {r.user_id: np.array(r.features) for r in model.user_factors().collect()}
+    items = {r.recording_id: np.array(r.features) for r in model.item_factors().collect()}
+    pairs = held.select("user_id", "recording_id").union(
+        spark.createDataFrame([(999, 1)], "user_id long, recording_id int"))
+    scored = warp_scores(model, pairs).collect()
+    assert len(scored) == 1600
+    for r in scored[:50]:
+        assert r.prediction == pytest.approx(float(users[r.user_id] @ items[r.recording_id]),
+                                             rel=1e-4, abs=1e-6)
