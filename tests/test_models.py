@@ -130,3 +130,26 @@ def test_warp_pair_scores_are_factor_dot_products(spark):
     for r in scored[:50]:
         assert r.prediction == pytest.approx(float(users[r.user_id] @ items[r.recording_id]),
                                              rel=1e-4, abs=1e-6)
+
+
+def test_catalogue_top_k_with_exclusions_matches_brute_force(spark):
+    import numpy as np
+    rng = np.random.default_rng(9)
+    users = [(int(u), rng.normal(size=3).round(1).tolist()) for u in range(20)]
+    items = [(int(i), rng.normal(size=3).round(1).tolist()) for i in range(40)]
+    seen = [(u, i) for u in range(20) for i in range(40) if (u * 7 + i * 3) % 5 == 0]
+    uf = spark.createDataFrame(users, "user_id long, features array<float>")
+    vf = spark.createDataFrame(items, "recording_id int, features array<float>")
+    ex = spark.createDataFrame(seen, "user_id long, recording_id int")
+    got = catalogue_top_k(uf, vf, 6, "user_id", "recording_id", exclude=ex).collect()
+    lists = {}
+    for r in sorted(got, key=lambda r: (r.user_id, r.position)):
+        lists.setdefault(r.user_id, []).append(r.recording_id)
+    U = np.array([f for _, f in users], dtype=np.float32)
+    V = np.array([f for _, f in items], dtype=np.float32)
+    scores = U @ V.T
+    banned = set(seen)
+    for u in range(20):
+        order = [i for i in sorted(range(40), key=lambda i: (-scores[u, i], i))
+                 if (u, i) not in banned][:6]
+        assert lists[u] == order
