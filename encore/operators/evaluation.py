@@ -72,7 +72,7 @@ def per_user_metrics(predictions: DataFrame, truth: DataFrame, ndcg_k: int = 10,
         hits = hits.withColumn("hit_no", hit_no)
     else:
         hits = running_positions(hits.select(*group, "position"), group, ["position"],
-                                 before="_hits_before", total="_hits_total")
+                                 before="_hits_before")
         hits = hits.withColumn("hit_no", F.col("_hits_before") + 1)
     aggs = [
         F.sum(F.col("hit_no") / F.col("position")).alias("_ap_sum"),

@@ -79,7 +79,7 @@ def ranked_catalogue(scores: DataFrame) -> DataFrame:
     id ascending, numbered without gathering the catalogue in one task."""
     ranked = running_positions(scores.select(ITEM_ID, "score"), [],
                                [F.col("score").desc(), F.col(ITEM_ID)],
-                               before="_rank_before", total="_rank_total")
+                               before="_rank_before")
     return ranked.select(ITEM_ID, "score", (F.col("_rank_before") + 1).alias("rank"))
 
 
@@ -97,8 +97,7 @@ def recommend_popular_unseen(users: DataFrame, seen: DataFrame, scores: DataFram
     catalogue = ranked_catalogue(scores)
     seen_ranks = (seen.select(USER, ITEM_ID).distinct()
                   .join(catalogue.select(ITEM_ID, "rank"), on=ITEM_ID, how="inner"))
-    numbered = running_positions(seen_ranks, [USER], ["rank"], before="_seen_before",
-                                 total="_seen_total")
+    numbered = running_positions(seen_ranks, [USER], ["rank"], before="_seen_before")
     blocked = (numbered.where(F.col("rank") - (F.col("_seen_before") + 1) < k)
                .groupBy(USER).agg(F.count(F.lit(1)).alias("m")))
     people = (users.select(USER).where(F.col(USER).isNotNull()).distinct()

@@ -7,14 +7,15 @@ numbers with a range shuffle instead:
 
 1. range-partition the rows on (group, order) and sort each partition, so a
    large group is spread over consecutive partitions;
-2. in one vectorised Arrow pass per partition, number the rows of each group
-   locally and mark the first and last group of the partition;
-3. only those edge groups can continue into a neighbouring partition, so a
-   table of at most two rows per partition carries the offsets between
-   partitions; it is broadcast back, its size bounded by the partition count.
+2. stream every partition batch by batch, carrying the running sum of the
+   current group from one batch to the next, so a task holds one batch
+   whatever the size of its partition;
+3. only a partition's first and last group can continue in a neighbour, so
+   each task ends with at most two summary rows; the offsets between
+   partitions follow from them and are broadcast back, one per partition.
 
 The range boundaries are sampled, so the partition-local result is
-written to a table before the edges are read from it: a recomputation can then not
+written to a table before the summaries are read from it: a recomputation can then not
 move a row to a different partition.
 """
 
@@ -33,51 +34,82 @@ from encore.session import materialize
 
 _PID = "_rp_pid"
 _LOCAL_BEFORE = "_rp_local_before"
-_LOCAL_TOTAL = "_rp_local_total"
-_EDGE = "_rp_edge"
+_KIND = "_rp_kind"
 _WEIGHT = "_rp_weight"
 
+# Kinds of rows a partition emits.
+_LATER_GROUP, _FIRST_GROUP, _SUMMARY = 0, 1, 2
 
-def _same_as_previous(column: pa.ChunkedArray) -> np.ndarray:
-    """True where a row's value equals the previous row's, NULL equal to NULL."""
-    arr = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    cur, prev = arr.slice(1), arr.slice(0, len(arr) - 1)
+
+def _same_as_previous(cur: pa.Array, prev: pa.Array) -> np.ndarray:
+    """True where two aligned values are equal, NULL equal to NULL."""
     equal = pc.fill_null(pc.equal(cur, prev), False)
     both_null = pc.and_(pc.is_null(cur), pc.is_null(prev))
     return pc.or_(equal, both_null).to_numpy(zero_copy_only=False)
 
 
+def _summary_row(schema: pa.Schema, group_row: dict, pid: int, total: int) -> pa.RecordBatch:
+    """One row holding a group's total in this partition; other columns are NULL."""
+    values = {_PID: pa.array([pid], pa.int32()), _KIND: pa.array([_SUMMARY], pa.int8()),
+              _LOCAL_BEFORE: pa.array([total], pa.int64()), **group_row}
+    return pa.RecordBatch.from_arrays(
+        [values[f.name] if f.name in values else pa.nulls(1, f.type) for f in schema],
+        schema=schema)
+
+
 def _local_running(group_cols, batches):
+    """Number the rows of one sorted partition, holding one batch at a time."""
     from pyspark import TaskContext
 
-    batches = list(batches)
-    if not batches or sum(b.num_rows for b in batches) == 0:
-        return
-    table = pa.Table.from_batches(batches)
-    n = table.num_rows
-    same = np.ones(n - 1, dtype=bool)
-    for name in group_cols:
-        same &= _same_as_previous(table.column(name))
-    starts = np.concatenate([[True], ~same])
-    gid = np.cumsum(starts) - 1
-    weight = table.column(_WEIGHT).to_numpy().astype(np.int64)
-    inclusive = np.cumsum(weight)
-    exclusive = inclusive - weight
-    start_idx = np.flatnonzero(starts)
-    local_before = exclusive - exclusive[start_idx][gid]
-    local_total = np.add.reduceat(weight, start_idx)[gid]
-    edge = (gid == 0) | (gid == gid[-1])
-    pid = np.full(n, TaskContext.get().partitionId(), dtype=np.int32)
-    table = (table.append_column(_PID, pa.array(pid, pa.int32()))
-             .append_column(_LOCAL_BEFORE, pa.array(local_before, pa.int64()))
-             .append_column(_LOCAL_TOTAL, pa.array(local_total, pa.int64()))
-             .append_column(_EDGE, pa.array(edge, pa.bool_())))
-    yield from table.to_batches(max_chunksize=65536)
+    pid = TaskContext.get().partitionId()
+    group, running, in_first, schema = None, 0, True, None
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        columns = {name: batch.column(name) for name in group_cols}
+        same = np.ones(n, dtype=bool)
+        for name, column in columns.items():
+            same[1:] &= _same_as_previous(column.slice(1), column.slice(0, n - 1))
+            if group is not None:
+                same[0] &= bool(_same_as_previous(column.slice(0, 1), group[name])[0])
+        if group is None:
+            same[0] = False
+        weight = batch.column(_WEIGHT).to_numpy(zero_copy_only=False).astype(np.int64)
+        before = np.cumsum(weight) - weight
+        starts = np.flatnonzero(~same)
+        # Rows ahead of the first start continue the group carried so far.
+        owner = np.cumsum(~same)
+        base = np.concatenate([[-running], before[starts]])
+        local_before = before - base[owner]
+        kind = np.full(n, _LATER_GROUP, dtype=np.int8)
+        first_rows = 0
+        if in_first:
+            own_start = 1 if group is None else 0
+            first_rows = int(starts[own_start]) if len(starts) > own_start else n
+            kind[:first_rows] = _FIRST_GROUP
+        out = pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(np.full(n, pid, dtype=np.int32)),
+             pa.array(local_before), pa.array(kind)],
+            names=[*batch.schema.names, _PID, _LOCAL_BEFORE, _KIND])
+        schema = out.schema
+        yield out
+        if in_first and first_rows < n:
+            total = (running if first_rows == 0
+                     else int(local_before[first_rows - 1] + weight[first_rows - 1]))
+            owner_row = group if first_rows == 0 else {
+                name: column.slice(first_rows - 1, 1) for name, column in columns.items()}
+            yield _summary_row(schema, owner_row, pid, total)
+            in_first = False
+        group = {name: column.slice(n - 1, 1) for name, column in columns.items()}
+        running = int(local_before[-1] + weight[-1])
+    if schema is not None:
+        yield _summary_row(schema, group, pid, running)
 
 
 def running_positions(df: DataFrame, group_cols: list[str], order_cols: list,
                       weight: str | None = None, before: str = "n_before",
-                      total: str = "n_group",
+                      total: str | None = None,
                       num_partitions: int | None = None) -> DataFrame:
     """Add, per row, the weight of the rows of its group that sort before it.
 
@@ -88,8 +120,9 @@ def running_positions(df: DataFrame, group_cols: list[str], order_cols: list,
     columns get distinct, arbitrary slots, so callers either make the order
     unique or give identical rows one row with a ``weight``.
 
-    Adds ``before`` (0-based: total weight of earlier rows in the group) and
-    ``total`` (the group's total weight), both ``bigint``.
+    Adds ``before`` (``bigint``, 0-based: total weight of earlier rows in the
+    group) and, where ``total`` names a column, the group's total weight,
+    which costs an aggregation and a join of its own.
     """
     weighted = df.withColumn(
         _WEIGHT, (F.col(weight) if weight else F.lit(1)).cast("long"))
@@ -103,40 +136,39 @@ def running_positions(df: DataFrame, group_cols: list[str], order_cols: list,
     else:
         ranged = weighted.repartitionByRange(*keys)
     ranged = ranged.sortWithinPartitions(*keys)
-    out_schema = T.StructType(ranged.schema.fields + [
-        T.StructField(_PID, T.IntegerType(), False),
-        T.StructField(_LOCAL_BEFORE, T.LongType(), False),
-        T.StructField(_LOCAL_TOTAL, T.LongType(), False),
-        T.StructField(_EDGE, T.BooleanType(), False),
-    ])
+    out_schema = T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in ranged.schema.fields] + [
+            T.StructField(_PID, T.IntegerType()),
+            T.StructField(_LOCAL_BEFORE, T.LongType()),
+            T.StructField(_KIND, T.ByteType())])
     local = materialize(ranged.mapInArrow(partial(_local_running, list(group_cols)),
                                           out_schema))
 
-    renamed = {c: f"_rp_g{i}" for i, c in enumerate(group_cols)}
-    edges = (local.where(F.col(_EDGE))
-             .groupBy(_PID, *group_cols)
-             .agg(F.max(_LOCAL_TOTAL).alias("_rp_part_total")))
-    by_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
-    edges = edges.select(
-        F.col(_PID).alias("_rp_epid"),
-        *[F.col(c).alias(renamed[c]) for c in group_cols],
-        F.coalesce(F.sum("_rp_part_total").over(
-            by_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast("long")).alias("_rp_offset"),
-        F.sum("_rp_part_total").over(by_group).alias("_rp_group_total"),
-    )
-    cond = F.col(_PID) == F.col("_rp_epid")
-    for c in group_cols:
-        cond = cond & F.col(c).eqNullSafe(F.col(renamed[c]))
-    # At most two groups per partition reach the edge table, so its size is
-    # bounded by twice the partition count whatever the data.
-    joined = local.join(F.broadcast(edges), cond, "left")
-    result = joined.select(
-        *[F.col(c) for c in df.columns],
-        (F.col(_LOCAL_BEFORE) + F.coalesce(F.col("_rp_offset"), F.lit(0))).alias(before),
-        F.coalesce(F.col("_rp_group_total"), F.col(_LOCAL_TOTAL)).alias(total),
-    )
-    return result
+    # Summaries of one group lie in consecutive partitions; the sum of those
+    # before a partition is where that partition's first group continues.
+    by_group = Window.partitionBy(*group_cols).orderBy(_PID)
+    carried = F.sum(_LOCAL_BEFORE).over(by_group.rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (local.where(F.col(_KIND) == _SUMMARY)
+               .select(F.col(_PID).alias("_rp_epid"), carried.alias("_rp_offset"))
+               .where(F.col("_rp_offset").isNotNull())
+               .withColumn("_rp_ekind", F.lit(_FIRST_GROUP).cast("byte")))
+    rows = local.where(F.col(_KIND) != _SUMMARY)
+    # One offset per partition at most, whatever the data.
+    joined = rows.join(
+        F.broadcast(offsets),
+        (F.col(_PID) == F.col("_rp_epid")) & (F.col(_KIND) == F.col("_rp_ekind")), "left")
+    position = F.col(_LOCAL_BEFORE) + F.coalesce(F.col("_rp_offset"), F.lit(0))
+    result = joined.select(*[F.col(c) for c in df.columns], position.alias(before))
+    if total is None:
+        return result
+    totals = rows.groupBy(*[F.col(c).alias(f"_rp_g{i}") for i, c in enumerate(group_cols)]).agg(
+        F.sum(_WEIGHT).alias(total))
+    if not group_cols:
+        return result.crossJoin(F.broadcast(totals))
+    same_group = F.lit(True)
+    for i, c in enumerate(group_cols):
+        same_group = same_group & F.col(c).eqNullSafe(F.col(f"_rp_g{i}"))
+    return result.join(totals, same_group).select(*df.columns, before, total)
 
 
 def dense_ids(keys: DataFrame, key: str, id_col: str,
@@ -148,5 +180,5 @@ def dense_ids(keys: DataFrame, key: str, id_col: str,
     """
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
     numbered = running_positions(distinct, [], [key], before="_dense_before",
-                                 total="_dense_total", num_partitions=num_partitions)
+                                 num_partitions=num_partitions)
     return numbered.select(key, F.col("_dense_before").cast("int").alias(id_col))

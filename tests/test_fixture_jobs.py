@@ -109,7 +109,7 @@ def test_positions_hold_across_many_partitions(spark):
     # One heavy group spread over every partition, plus small groups.
     data = [(1, i) for i in range(500)] + [(u, i) for u in range(2, 40) for i in range(3)]
     df = spark.createDataFrame(data, "g long, o long")
-    got = running_positions(df, ["g"], ["o"], num_partitions=16).collect()
+    got = running_positions(df, ["g"], ["o"], total="n_group", num_partitions=16).collect()
     for r in got:
         assert r.n_before == r.o
         assert r.n_group == (500 if r.g == 1 else 3)
