@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from encore.llm.exact_texts import exact_duplicate_texts
+from encore.llm.languages import identify_languages, learn_languages
+from encore.llm.mixing import mix_sources
 from encore.llm.near_texts import near_duplicate_texts
+from encore.llm.packing import pack_documents
+
+SOURCE_WEIGHTS = (3, 1, 2)
+CORPUS_SHARE = 1.5
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,3 +26,45 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word
     shingles, as ``doc_id, n_shingles, component_id, kept``."""
     return near_duplicate_texts(_table(spark, data_dir, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal text up to white space, as ``doc_id,
+    keep_id, group_size, kept, text_sha256``."""
+    return exact_duplicate_texts(_table(spark, data_dir, "documents"))
+
+
+def mixed_document_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of 1.5 times the corpus, its sources weighted 3, 1, 2
+    in turn, takes of each document, as ``doc_id, size, source_size, target,
+    taken``."""
+    mixed = mix_sources(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, CORPUS_SHARE,
+                        keep=["doc_id"])
+    return mixed.select("doc.doc_id", "size", "source_size", "target", "taken")
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """A quarter of the documents, by the CRC-32 of the id's digits."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of those not
+    held out, as ``doc_id, held_out, lang_pred, score`` and the spans."""
+    docs = _table(spark, data_dir, "documents")
+    model = learn_languages(docs.where(~is_held_out(F.col("doc_id"))))
+    return identify_languages(docs, model).select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def tokenizer_definition(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """The JSON text of a tokenizer file in ``folder`` (default: TOKENIZER_DIR)."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
+
+
+def packed_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens: one row per piece,
+    as ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``."""
+    pieces = pack_documents(_table(spark, data_dir, "documents"), tokenizer_definition())
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
