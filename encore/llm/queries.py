@@ -12,6 +12,7 @@ from encore.llm.exact_texts import exact_duplicate_texts
 from encore.llm.languages import identify_languages, learn_languages
 from encore.llm.mixing import mix_sources
 from encore.llm.near_texts import near_duplicate_texts
+from encore.llm.near_vectors import near_duplicate_vectors
 from encore.llm.packing import pack_documents
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -68,3 +69,9 @@ def packed_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(_table(spark, data_dir, "documents"), tokenizer_definition())
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.93, as
+    ``vec_id, n_links, component_id, kept``."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
