@@ -238,3 +238,16 @@ def mark_near_duplicates(texts: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     return (placed.join(leaders, "component")
             .select("id", "n_shingles", F.col("first.id").alias("component_id"),
                     (F.col(ROW) == F.col("first.row")).alias("kept")))
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """The documents with one of each group of near duplicates, all columns
+    unchanged: that with the smallest id (see ``near_duplicate_texts``)."""
+    kept = numbered(docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc")))
+    own_id = F.col(f"doc.`{id_col}`")
+    unique_id = F.struct(own_id.isNull().alias("missing"), own_id.alias("own"), ROW)
+    marked = mark_near_duplicates(
+        kept.select(unique_id.alias("id"), F.col(f"doc.`{text_col}`").alias("text")), percent)
+    dropped = marked.where(~F.col("kept")).select(F.col(f"id.{ROW}").alias(ROW))
+    return kept.join(dropped, ROW, "left_anti").select("doc.*")

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.exact_texts import exact_duplicate_texts
 from encore.llm.languages import identify_languages, learn_languages
+from encore.llm.licences import scan_licences
 from encore.llm.mixing import mix_sources
 from encore.llm.near_texts import near_duplicate_texts
 from encore.llm.near_vectors import near_duplicate_vectors
 from encore.llm.packing import pack_documents
+from encore.llm.warc import read_warc, write_warc
+from encore.session import ensure_checkpoint_dir
 
 SOURCE_WEIGHTS = (3, 1, 2)
 CORPUS_SHARE = 1.5
@@ -75,3 +79,20 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of at least 0.93, as
     ``vec_id, n_links, component_id, kept``."""
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in each document, as ``doc_id, licence, dice``
+    and the matching passages."""
+    return scan_licences(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives in ``output_dir`` (default: a new folder
+    below the checkpoint folder) and list the records read back, as ``page_id,
+    payload_bytes, payload_digest, record_type, refers_to``."""
+    folder = output_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/archives/{uuid4().hex}"
+    write_warc(_table(spark, data_dir, "pages"), folder)
+    return read_warc(spark, folder).select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"))

@@ -56,10 +56,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                separators: tuple = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """Start and end byte of every word; words never cross a row."""
     inside = np.ones(256, dtype=bool)
-    inside[list(SPACES)] = False
+    inside[list(separators)] = False
     inside = np.concatenate([inside[data], [False]])
     row_start = np.zeros(len(data) + 1, dtype=bool)
     row_start[offsets] = True
