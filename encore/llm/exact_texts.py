@@ -29,9 +29,13 @@ DIGIT_GROWTH = 8
 
 def one_space(text: Column) -> Column:
     """The text with every run of ASCII white space as one space, NULL as
-    empty.  A single space is left alone, which spares most replacements."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")),
-                            r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
+    empty.  Plain replacements do most of the work; only texts with several
+    white space characters in a row need a pattern."""
+    spaced = F.coalesce(text, F.lit(""))
+    for other in "\t\n\x0b\x0c\r":
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    return F.when(F.contains(spaced, F.lit("  ")), F.regexp_replace(spaced, "  +", " ")
+                  ).otherwise(spaced)
 
 
 def _shared(keyed: DataFrame, *digits: str) -> DataFrame:

@@ -37,7 +37,7 @@ SEED = 40_009
 def _tokenize(definition, end_id, batches):
     tokenizer = load_tokenizer(definition)
     for batch in batches:
-        for part in text_slices(batch, "text", 4 << 20):
+        for part in text_slices(batch, "text", 2 << 20):
             ids, counts = tokenizer.encode(part.column(2))
             last = np.cumsum(counts + 1) - 1
             with_end = np.full(len(ids) + len(counts), end_id, dtype=tokenizer.id_type)
@@ -58,8 +58,8 @@ def _cut(batches):
     """Pieces of each document with their ids.  A document's pieces cover it in
     order, so the ids of all pieces lie in the buffer one after another."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 2000):
-            part = batch.slice(at, 2000)
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
             width = part.column(2)[0].as_py()
             raw = b"".join(part.column(3).to_pylist())
             ids = np.frombuffer(raw, dtype=f"<u{width}").astype("<u4")

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from encore.llm.words import hash_spans, text_bytes, word_bounds
 
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
 _SAMPLE = ("One two, three.", "four")
 
 
@@ -39,8 +39,8 @@ class WordCachedTokenizer:
 
     def _forget(self) -> None:
         self._words = np.zeros(0, dtype=np.uint64)
-        self._first = np.zeros(0, dtype=np.int64)
-        self._count = np.zeros(0, dtype=np.int64)
+        self._first = np.zeros(0, dtype=np.int32)
+        self._count = np.zeros(0, dtype=np.int32)
         self._ids = np.zeros(0, dtype=self.id_type)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -101,8 +101,8 @@ class WordCachedTokenizer:
             at = np.searchsorted(self._words, distinct)
         count = self._count[at][unit]
         total = np.concatenate([[0], np.cumsum(count)])
-        source = np.repeat(self._first[at][unit] - total[:-1], count)
-        source += np.arange(total[-1])
+        source = np.repeat((self._first[at][unit] - total[:-1]).astype(np.int32), count)
+        source += np.arange(total[-1], dtype=np.int32)
         return self._ids[source], np.diff(total[np.searchsorted(starts, offsets)])
 
 

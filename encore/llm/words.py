@@ -14,7 +14,7 @@ import pyarrow as pa
 
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK = 1 << 21
+_BLOCK = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
