@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +73,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+class IntermediateTables:
+    """The tables that jobs wrote while a ``table_scope`` was open."""
+
+    def __init__(self) -> None:
+        self.paths: list[str] = []
+
+    def release(self, spark: SparkSession) -> None:
+        """Remove the tables.  Results that were derived from them and not
+        written elsewhere cannot be read any more."""
+        while self.paths:
+            path = spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop())
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+_open_scopes: list[IntermediateTables] = []
+
+
+@contextmanager
+def table_scope() -> Iterator[IntermediateTables]:
+    """Collect the tables that jobs write inside the ``with`` block, so that
+    they can be released together once the jobs' results have been used."""
+    tables = IntermediateTables()
+    _open_scopes.append(tables)
+    try:
+        yield tables
+    finally:
+        _open_scopes.remove(tables)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table below the checkpoint folder and read
     it back, cutting its lineage.
@@ -84,6 +115,8 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     base = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{base}/tables/{uuid.uuid4().hex}"
+    if _open_scopes:
+        _open_scopes[-1].paths.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
