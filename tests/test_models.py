@@ -5,6 +5,7 @@ pairs out.  A working model ranks held-out liked items high."""
 import pytest
 from pyspark.sql import functions as F
 
+from encore.operators import topk
 from encore.operators.als import fit_als, recommend_top_k
 from encore.operators.encoding import build_user_map
 from encore.operators.evaluation import mean_metrics, per_user_metrics
@@ -94,6 +95,41 @@ def test_catalogue_top_k_matches_brute_force(spark):
         assert got_lists[u] == order
 
 
+@pytest.mark.parametrize("excluded", [False, True])
+def test_catalogue_top_k_over_several_blocks(spark, monkeypatch, excluded):
+    import numpy as np
+    monkeypatch.setattr(topk, "USER_BLOCK", 10)
+    monkeypatch.setattr(topk, "ITEM_BLOCK", 8)
+    rng = np.random.default_rng(3)
+    U, V = (rng.integers(-3, 4, size=(n, 3)).astype(np.float32) for n in (30, 50))
+    uf = spark.createDataFrame(list(enumerate(U.tolist())), "user_id long, features array<float>")
+    vf = spark.createDataFrame(list(enumerate(V.tolist())),
+                               "recording_id int, features array<float>")
+    banned = {(u, i) for u in range(30) for i in range(50) if excluded and (u + i) % (u + 2) == 0}
+    exclude = (spark.createDataFrame(list(banned), "user_id long, recording_id int")
+               if excluded else None)
+    lists = {}
+    for r in sorted(catalogue_top_k(uf, vf, 7, "user_id", "recording_id", exclude).collect(),
+                    key=lambda r: (r.user_id, r.position)):
+        lists.setdefault(r.user_id, []).append(r.recording_id)
+    for u, scores in enumerate(U @ V.T):
+        assert lists.get(u, []) == [i for i in sorted(range(50), key=lambda i: (-scores[i], i))
+                                    if (u, i) not in banned][:7]
+
+
+def test_a_task_puts_out_k_rows_per_user():
+    import numpy as np
+    import pyarrow as pa
+    rng = np.random.default_rng(4)
+    users, items = rng.normal(size=(5, 2)), rng.normal(size=(6, 20, 2))
+    batches = [pa.RecordBatch.from_pydict({
+        "u_ids": [list(range(5))], "u_features": [users.tolist()],
+        "i_ids": [list(range(20 * n, 20 * n + 20))], "i_features": [block.tolist()],
+    }) for n, block in enumerate(items)]
+    out = list(topk._score_blocks(4, iter(batches)))
+    assert sum(b.num_rows for b in out) == 5 * 4
+
+
 def test_user_map_accepts_wide_ids(spark):
     wide = spark.createDataFrame([(3_000_000_000, 1, 2), (5, 1, 1), (3_000_000_000, 2, 1)],
                                  "user_id long, recording_id int, n_events long")
