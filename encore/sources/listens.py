@@ -9,6 +9,8 @@ folded, and clock errors are kept.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ LISTEN_SCHEMA = T.StructType([
     T.StructField(TS, T.TimestampType(), True),
 ])
 
+FOOTER_READERS = 16
+
 # Table names of the three delivered logs, by the short name used in results.
 LOG_TABLES = {
     "train": "interactions_train",
@@ -58,15 +62,30 @@ def check_schema(found: T.StructType, declared: T.StructType = LISTEN_SCHEMA,
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, path: str) -> DataFrame:
+    """Check the footer of every file of a log and return the log, unread.
+
+    A reader takes the schema of one file for that of the whole log and fills
+    columns that another file lacks with NULL, so each file is asked for its
+    own.  Footers are read in tasks, many files at a time.
+    """
+    log = spark.read.parquet(path)
+    check_schema(log.schema, where=path)
+    files = [unquote(f) for f in log.inputFiles()]
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTER_READERS) as pool:
+            for file, own in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+                check_schema(own, where=file)
+    return log
+
+
 def read_listens(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a listen log, checking its footer schema against the declared one.
+    """Scan a listen log, checking all its files against the declared schema.
 
     Only the three event columns are selected, so the scan reads nothing
     else.  The check runs before any job, on the file footers alone.
     """
-    raw = spark.read.parquet(path)
-    check_schema(raw.schema, where=path)
-    return raw.select(*EVENT_COLUMNS)
+    return check_files(spark, path).select(*EVENT_COLUMNS)
 
 
 def read_log(spark: SparkSession, data_dir: str, log: str) -> DataFrame:

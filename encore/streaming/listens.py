@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from encore.session import apply_job_conf, ensure_checkpoint_dir
 from encore.sources.datasets import filesystem_path
-from encore.sources.listens import KEY, LISTEN_SCHEMA, TS, USER, check_schema
+from encore.sources.listens import KEY, LISTEN_SCHEMA, TS, USER, check_files
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -52,10 +52,11 @@ def listen_stream(spark: SparkSession, source: str,
     """A stream of listens from the Parquet files at ``source``.
 
     Rows arrive in file order; the declared schema is enforced: a file that
-    lacks a column or stores it with another type fails before the start.
+    lacks a column or stores it with another type fails before the start.  As
+    a run takes what has arrived when it starts, this covers all of its files.
     """
     apply_job_conf(spark)
-    check_schema(spark.read.parquet(source).schema, where=source)
+    check_files(spark, source)
     if spark.conf.get(STATE_PROVIDER, None) in (None, ""):
         spark.conf.set(STATE_PROVIDER, ROCKSDB)
     reader = spark.readStream.schema(LISTEN_SCHEMA)

@@ -4,6 +4,7 @@ with the names of their missing fields, and bad schemas fail up front."""
 import pytest
 
 from encore.sources.listens import SchemaMismatch, read_listens, read_listens_validated
+from encore.streaming.listens import listen_stream
 
 from tests.fixtures import frame
 
@@ -24,6 +25,19 @@ def test_quarantine_names_missing_fields(spark, tmp_path):
                     ("train", ("recording_msid", "timestamp")), ("train", ("user_id",))]
 
 
+@pytest.mark.parametrize("bad_first", [True, False])
+def test_one_bad_file_among_good_ones_fails_before_any_output(spark, tmp_path, bad_first):
+    log = tmp_path / "log"
+    good, bad = frame(spark, [(1, "a", 1)]), frame(spark, [(2, "b", 2)]).drop("timestamp")
+    for name, rows in zip("xyz", [bad, good, good] if bad_first else [good, good, bad]):
+        rows.coalesce(1).write.parquet(str(log / f"day={name}"))
+    with pytest.raises(SchemaMismatch, match="missing column timestamp"):
+        read_listens_validated(spark, {"train": str(log)}, str(tmp_path / "quarantine"))
+    assert not (tmp_path / "quarantine").exists()
+    with pytest.raises(SchemaMismatch):
+        listen_stream(spark, str(log))
+
+
 def test_missing_or_mistyped_columns_fail(spark, tmp_path):
     spark.createDataFrame([(1, "a")], "user_id long, recording_msid string").write.parquet(
         str(tmp_path / "missing"))
