@@ -35,6 +35,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 BATCH = "batch"
 BETA = 16
+FILES_PER_BATCH = 1000
 
 
 def job_folders(spark: SparkSession, output_dir: str | None, stem: str) -> tuple[str, str]:
@@ -54,15 +55,15 @@ def listen_stream(spark: SparkSession, source: str,
     Rows arrive in file order; the declared schema is enforced: a file that
     lacks a column or stores it with another type fails before the start.  As
     a run takes what has arrived when it starts, this covers all of its files.
+    A micro-batch takes ``FILES_PER_BATCH`` files at most unless told otherwise.
     """
     apply_job_conf(spark)
     check_files(spark, source)
     if spark.conf.get(STATE_PROVIDER, None) in (None, ""):
         spark.conf.set(STATE_PROVIDER, ROCKSDB)
-    reader = spark.readStream.schema(LISTEN_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_path(spark, source))
+    return (spark.readStream.schema(LISTEN_SCHEMA)
+            .option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
+            .parquet(_stream_path(spark, source)))
 
 
 def _stream_path(spark: SparkSession, source: str) -> str:
