@@ -102,7 +102,7 @@ def table_scope() -> Iterator[IntermediateTables]:
         _open_scopes.remove(tables)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, tables: IntermediateTables | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table below the checkpoint folder and read
     it back, cutting its lineage.
 
@@ -111,14 +111,17 @@ def materialize(df: DataFrame) -> DataFrame:
     read the same table, and where a long lineage would make task retries
     expensive.  A written table, unlike an RDD checkpoint, gives the
     optimizer its real size, and later reads prune columns and push filters.
+    ``tables`` collects the table in place of the open ``table_scope``.
     """
     spark = df.sparkSession
     base = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{base}/tables/{uuid.uuid4().hex}"
-    if _open_scopes:
-        _open_scopes[-1].paths.append(path)
+    if tables is None and _open_scopes:
+        tables = _open_scopes[-1]
+    if tables is not None:
+        tables.paths.append(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
