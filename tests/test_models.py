@@ -5,7 +5,7 @@ pairs out.  A working model ranks held-out liked items high."""
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import topk
+from encore.operators import topk, warp
 from encore.operators.als import fit_als, recommend_top_k
 from encore.operators.encoding import build_user_map
 from encore.operators.evaluation import mean_metrics, per_user_metrics
@@ -189,3 +189,17 @@ def test_catalogue_top_k_with_exclusions_matches_brute_force(spark):
         order = [i for i in sorted(range(40), key=lambda i: (-scores[u, i], i))
                  if (u, i) not in banned][:6]
         assert lists[u] == order
+
+
+def test_draws_are_items_the_user_lacks(spark):
+    # Made-up users with 1, 50, 90, 99 and all 100 items of the catalogue.
+    owned = {0: 1, 1: 50, 2: 90, 3: 99, 4: 100}
+    pos = spark.createDataFrame([(u, i, n) for u, n in owned.items() for i in range(n)],
+                                "user long, item int, n_owned long")
+    lacked = warp._lacked_items(pos, 100)
+    rows = warp.draw_negatives(pos, lacked, 100, 10, 0, 0).collect()
+    assert len(rows) == 1 + 50 + 90 + 99
+    for r in rows:
+        assert len(r.draws) == 10
+        assert all(owned[r.user] <= draw < 100 for draw in r.draws)
+    assert {draw for r in rows if r.user == 2 for draw in r.draws} == set(range(90, 100))
