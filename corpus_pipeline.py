@@ -21,6 +21,9 @@ from encore.llm.packing import pack_documents
 from encore.llm.queries import CORPUS_SHARE, SOURCE_WEIGHTS, tokenizer_definition
 from encore.session import IntermediateTables, materialize, table_scope
 
+# Documents that share this much of their shingles add little to a training corpus.
+NEAR_COPY_PERCENT = 80
+
 _finished: list[IntermediateTables] = []
 
 
@@ -53,7 +56,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 @_stage
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return drop_near_copies(docs)
+    return drop_near_copies(docs, percent=NEAR_COPY_PERCENT)
 
 
 @_stage

@@ -3,8 +3,9 @@
 A text is the set of its distinct five-word shingles.  Each random
 permutation of the shingle hashes gives two signature values, the smallest and the
 largest, so a signature of 120 values costs 60 permutations.  Bands of six
-values are the buckets in which candidates meet; two texts that share 85% of
-their shingles miss each other in all 20 bands less than once in 10,000 pairs.
+values are the buckets in which candidates meet.  The lower the similarity
+asked for, the more bands there are (20 for 85%, 32 for 80%), so that two texts
+just similar enough miss each other in all bands less than once in 10,000 pairs.
 
 Candidates are confirmed on their full shingle sets without listing every
 pair of a bucket:
@@ -19,6 +20,8 @@ pair of a bucket:
 from __future__ import annotations
 
 import hashlib
+from functools import partial
+from math import ceil, log, log1p
 
 import numpy as np
 import pandas as pd
@@ -33,14 +36,21 @@ from encore.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-BANDS = 20
 ROWS_PER_BAND = 6
+# Share of the pairs at exactly the similarity asked for that may meet in no band.
+MISSED_PAIRS = 8e-5
 BLOCK_SHINGLES = 400_000
 
 
-def signature(shingle_set: np.ndarray) -> np.ndarray:
+def band_count(percent: int) -> int:
+    """Bands needed to find texts that share ``percent`` of their shingles."""
+    meet = (percent / 100) ** ROWS_PER_BAND
+    return ceil(log(MISSED_PAIRS) / log1p(-meet)) if meet < 1 else 1
+
+
+def signature(shingle_set: np.ndarray, bands: int) -> np.ndarray:
     """Smallest and largest value under each permutation, as (permutations, 2)."""
-    n = BANDS * ROWS_PER_BAND // 2
+    n = bands * ROWS_PER_BAND // 2
     factors, shifts = constants(n, 11)[:, None], constants(n, 12)[:, None]
     low = np.full(n, np.iinfo(np.uint64).max, dtype=np.uint64)
     high = np.zeros(n, dtype=np.uint64)
@@ -54,16 +64,16 @@ def signature(shingle_set: np.ndarray) -> np.ndarray:
 
 def band_keys(signatures: np.ndarray) -> np.ndarray:
     """One bucket key per text and band from (texts, permutations, 2) values."""
-    banded = signatures.reshape(len(signatures), BANDS, ROWS_PER_BAND)
+    banded = signatures.reshape(len(signatures), -1, ROWS_PER_BAND)
     keys = (mix(banded) * constants(ROWS_PER_BAND, 13)).sum(axis=2, dtype=np.uint64)
-    return mix(keys + constants(BANDS, 14))
+    return mix(keys + constants(banded.shape[1], 14))
 
 
 def _digest(words: np.ndarray) -> bytes | None:
     return hashlib.blake2b(words.tobytes(), digest_size=16).digest() if len(words) else None
 
 
-def _sketches(batches):
+def _sketches(n_bands, batches):
     for batch in batches:
         for part in text_slices(batch, "text"):
             words, first = word_hashes(part.column(1))
@@ -76,9 +86,9 @@ def _sketches(batches):
                     shingle_set = shingles(own, SHINGLE_WORDS)
                     sizes[i] = len(shingle_set)
                     found.append(i)
-                    sketched.append(signature(shingle_set))
+                    sketched.append(signature(shingle_set, n_bands))
             counts = np.zeros(part.num_rows + 1, dtype=np.int32)
-            counts[np.array(found, dtype=np.int64) + 1] = BANDS
+            counts[np.array(found, dtype=np.int64) + 1] = n_bands
             keys = (band_keys(np.stack(sketched)).ravel().view(np.int64) if found
                     else np.zeros(0, dtype=np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -202,7 +212,8 @@ def mark_near_duplicates(texts: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     """``near_duplicate_texts`` over a table of ``id`` and ``text``."""
     id_type = texts.schema["id"].dataType.simpleString()
     sketches = numbered(texts.select("id", "text").mapInArrow(
-        _sketches, f"id {id_type}, digest binary, n_shingles long, bands array<long>"))
+        partial(_sketches, band_count(percent)),
+        f"id {id_type}, digest binary, n_shingles long, bands array<long>"))
     classes = (sketches.where("digest is not null").groupBy("digest")
                .agg(F.min(ROW).alias("node")))
     classed = sketches.join(classes, "digest", "left")

@@ -9,11 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from encore.llm.exact_texts import drop_exact_copies, exact_duplicate_texts
 from encore.llm.languages import best_path, identify_languages, keep_known_languages, learn_languages
 from encore.llm.licences import TEMPLATES, scan_licences
 from encore.llm.mixing import mix_sources, mixed_documents
-from encore.llm.near_texts import drop_near_copies, near_duplicate_texts
+from encore.llm.near_texts import band_count, drop_near_copies, near_duplicate_texts
 from encore.llm.packing import pack_documents
 from encore.llm.tokens import load_tokenizer
 
@@ -81,6 +82,25 @@ def test_near_copies_match_brute_force(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(component))
 
 
+def test_corpus_loses_copies_with_several_edits(spark):
+    # Made-up text; four changed words leave 176 of 216 shingles (81%), six leave 166 of 226 (73%).
+    words = [f"word{i}" for i in range(200)]
+    rows = [(1, " ".join(words))]
+    for doc_id, edits in ((2, 4), (3, 6)):
+        rows.append((doc_id, " ".join(f"new{doc_id}" if i % 20 == 10 and i < 20 * edits else w
+                                      for i, w in enumerate(words))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.remove_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
+    assert {r.doc_id for r in drop_near_copies(docs).collect()} == {1, 2, 3}
+
+
+def test_texts_just_similar_enough_rarely_miss_each_other():
+    assert band_count(85) == 20
+    for percent in (50, 80, 85, 95, 100):
+        assert (1 - (percent / 100) ** 6) ** band_count(percent) < 1e-4
+
+
 def test_mixing_meets_targets(docs):
     mixed = mix_sources(docs, (3, 1, 2), 1.5).collect()
     words = {}
