@@ -58,7 +58,7 @@ def budgets(sizes: DataFrame, total: float, max_repeats: float = MAX_REPEATS) ->
 def mix_sources(docs: DataFrame, weights: tuple, share_of_words: float,
                 source_col: str = "source", text_col: str = "text",
                 max_repeats: float = MAX_REPEATS, seed: int = SEED,
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None, id_col: str = "doc_id") -> DataFrame:
     """How many words a weighted mix takes of every document.
 
     The mix has ``share_of_words`` times the words of all documents, shared
@@ -69,17 +69,17 @@ def mix_sources(docs: DataFrame, weights: tuple, share_of_words: float,
     ``taken`` (words it takes of this document, repeats counted).  A source's
     taken words sum to its target, rounded down.
 
-    The order is a hash of the text and its source, so reruns agree; equal
-    rows may trade places.  A NULL text has no words and is never taken, a
+    The order is a hash of the text and its source, and the id among copies, so
+    reruns agree; only copies that repeat an id may trade places.  A NULL text has no words and is never taken, a
     NULL source is a source of its own, and an empty table gives an empty
     result.
     """
     sized = docs.select(F.struct(*[docs[f"`{c}`"] for c in keep or docs.columns]).alias("doc"),
-                        docs[f"`{source_col}`"].alias("source"),
+                        docs[f"`{id_col}`"].alias("id"), docs[f"`{source_col}`"].alias("source"),
                         docs[f"`{text_col}`"].alias("text"))
-    sized = sized.select("doc", "source", count_words(F.col("text")).alias("size"),
+    sized = sized.select("doc", "id", "source", count_words(F.col("text")).alias("size"),
                          F.xxhash64(F.lit(seed), "text", "source").alias("order"))
-    ordered = running_positions(sized, ["source"], ["order"], weight="size", before="ahead")
+    ordered = running_positions(sized, ["source"], ["order", "id"], weight="size", before="ahead")
     return _cut(ordered, weights, share_of_words, max_repeats)
 
 
@@ -109,13 +109,14 @@ def first_words(text: Column, n: Column) -> Column:
 
 def mixed_documents(docs: DataFrame, weights: tuple, share_of_words: float,
                     source_col: str = "source", text_col: str = "text",
-                    max_repeats: float = MAX_REPEATS) -> DataFrame:
+                    max_repeats: float = MAX_REPEATS, id_col: str = "doc_id") -> DataFrame:
     """The mix itself, in the columns of ``docs``: a row for each time that a
     document is taken, and the document at a source's budget cut there.
 
     Documents without words carry nothing into a mix and are left out.
     """
-    mixed = mix_sources(docs, weights, share_of_words, source_col, text_col, max_repeats)
+    mixed = mix_sources(docs, weights, share_of_words, source_col, text_col, max_repeats,
+                        id_col=id_col)
     times = F.ceil(F.col("taken") / F.col("size")).cast("int")
     copies = (mixed.where("taken > 0")
               .select("doc", "size", "taken", F.explode(F.sequence(F.lit(1), times)).alias("nth")))

@@ -119,6 +119,14 @@ def test_mixing_meets_targets(docs):
     assert mix_sources(docs.limit(0), (3, 1, 2), 1.5).count() == 0
 
 
+def test_mixing_takes_the_same_copies_in_any_row_order(spark):
+    # Made-up copies of one text; the budget ends inside the group.
+    rows = [(i, "one two three", "a") for i in range(40)]
+    for order in (rows, rows[::-1]):
+        mixed = mix_sources(spark.createDataFrame(order, SCHEMA), (1,), 0.5).collect()
+        assert sorted(r.doc.doc_id for r in mixed if r.taken) == list(range(20))
+
+
 def test_packing_covers_every_token(docs):
     definition = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
     from tokenizers import Tokenizer
