@@ -1,17 +1,17 @@
 """Licence scans: passages compared with licence templates.
 
 Texts and templates are normalised to their letters and digits and compared
-by the Dice coefficient of their sets of word bigrams.  Every line, every
-paragraph and the whole text is a passage.  A passage can only reach the
-threshold against templates of a similar size, which rules most of them out
-before any sets are compared, and only if it holds enough bigrams that occur
-in a template at all.
+by the Dice coefficient of their sets of word bigrams.  A passage may begin and
+end at any word, across lines and paragraphs, and is at most half as long again
+as the template.  It can only reach the threshold where enough of a template's
+bigrams lie close together, so passages are compared there alone.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -86,8 +86,12 @@ TEMPLATES = {
 
 @dataclass(frozen=True)
 class _Template:
+    """``numbers`` are the places of its distinct bigrams among those of all
+    templates; ``length`` counts repeated bigrams too."""
+
     licence: str
-    bigrams: np.ndarray
+    numbers: np.ndarray
+    length: int
 
 
 def _bigrams(words: np.ndarray) -> np.ndarray:
@@ -99,73 +103,108 @@ def _bigrams(words: np.ndarray) -> np.ndarray:
 def _words(texts: pa.Array):
     data, offsets = text_bytes(texts)
     starts, ends = word_bounds(data, offsets, _SEPARATORS)
-    return data, offsets, starts, ends, hash_spans(data, starts, ends)
+    return offsets, starts, ends, hash_spans(data, starts, ends)
 
 
 @lru_cache(maxsize=1)
 def _templates() -> tuple[list[_Template], np.ndarray]:
-    """The templates in ascending size, and all their bigrams."""
-    found = []
-    for licence, texts in TEMPLATES.items():
-        for text in texts:
-            words = _words(pa.array([text]))[4]
-            found.append(_Template(licence, np.unique(_bigrams(words))))
-    found.sort(key=lambda t: len(t.bigrams))
-    return found, np.unique(np.concatenate([t.bigrams for t in found]))
-
-
-def best_template(bigrams: np.ndarray, min_dice: float = MIN_DICE) -> tuple[str | None, float]:
-    """The licence whose template is most like a set of bigrams, and the Dice
-    coefficient, if it is at least ``min_dice``."""
-    best, licence = 0.0, None
-    size = len(bigrams)
-    # Dice = 2 |A & T| / (|A| + |T|) is at most 2 min / (min + max).
-    ratio = (2 - min_dice) / min_dice
-    for template in _templates()[0]:
-        own = len(template.bigrams)
-        if own * ratio < size or own > size * ratio:
-            continue
-        shared = np.isin(bigrams, template.bigrams, assume_unique=True).sum()
-        dice = 2.0 * shared / (size + own)
-        if dice > best:
-            best, licence = dice, template.licence
-    return (licence, best) if best >= min_dice else (None, 0.0)
+    """The templates, and the sorted bigrams of all of them."""
+    listed = [(licence, _bigrams(_words(pa.array([text]))[3]))
+              for licence, texts in TEMPLATES.items() for text in texts]
+    every = np.unique(np.concatenate([bigrams for _, bigrams in listed]))
+    return [_Template(licence, np.searchsorted(every, np.unique(bigrams)), len(bigrams))
+            for licence, bigrams in listed], every
+
 
+def best_window(bigrams: np.ndarray, shared: np.ndarray, size: int,
+                lengths: np.ndarray) -> tuple[int, int, float]:
+    """The run of bigrams most like a template, as start, end and Dice.
 
-def _passages(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray):
-    """Per word, its number under each division: lines, paragraphs, texts."""
-    text = np.searchsorted(offsets, starts, side="right")
-    breaks = np.flatnonzero(data == 0x0A)
-    line = np.searchsorted(breaks, starts) + text
-    # A paragraph ends where lines without a word lie in between.
-    ends_paragraph = np.diff(line, prepend=line[:1]) > 1
-    paragraph = np.cumsum(ends_paragraph | (np.diff(text, prepend=text[:1]) > 0))
-    return line, paragraph, text
+    ``shared`` marks the bigrams that the template has, ``size`` is its number
+    of distinct ones.  All runs of the given lengths are compared, then the
+    ends of the best one are moved to where they fit best.
+    """
+    n = len(bigrams)
+    order = np.argsort(bigrams, kind="stable")
+    again = bigrams[order[1:]] == bigrams[order[:-1]]
+    before, after = np.full(n, -1), np.full(n, n)
+    before[order[1:][again]] = order[:-1][again]
+    after[order[:-1][again]] = order[1:][again]
+    at = np.arange(n)
+
+    def distinct(own, length):
+        """Distinct bigrams among ``own`` in the run from each position: one counts
+        for the runs that reach it and begin after its last occurrence."""
+        first = np.maximum(np.maximum(before[own] + 1, own - length + 1), 0)
+        return np.cumsum(np.bincount(first, minlength=n + 1) - np.bincount(own + 1, minlength=n + 1))
+
+    start, end, best = 0, n, 0.0
+    for length in lengths:
+        dice = 2.0 * distinct(at[shared], length) / (distinct(at, length) + size)
+        top = int(dice.argmax())
+        if dice[top] > best:
+            start, end, best = top, min(top + int(length), n), float(dice[top])
+    # Of ends that fit equally well the outer one, as licences repeat phrases.
+    for _ in range(2):
+        new = before[start:] < start
+        dice = 2.0 * np.cumsum(new & shared[start:]) / (np.cumsum(new) + size)
+        end = n - int(dice[::-1].argmax())
+        new = (after[:end] >= end)[::-1]
+        dice = 2.0 * np.cumsum(new & shared[:end][::-1]) / (np.cumsum(new) + size)
+        start = int(dice[::-1].argmax())
+    return start, end, float(dice.max())
 
 
 def scan_texts(texts: pa.Array, min_dice: float = MIN_DICE) -> list[list[dict]]:
     """Licences found in each text, best first, with the passage's bytes."""
-    data, offsets, starts, ends, words = _words(texts)
+    offsets, starts, ends, words = _words(texts)
     found: list[dict[str, dict]] = [{} for _ in range(len(texts))]
     if len(words) < 2:
         return [[] for _ in found]
-    templates, all_bigrams = _templates()
+    templates, every = _templates()
     bigrams = _bigrams(words)
-    at = np.minimum(np.searchsorted(all_bigrams, bigrams), len(all_bigrams) - 1)
-    listed = all_bigrams[at] == bigrams
-    least = min_dice / (2 - min_dice) * len(templates[0].bigrams)
     rows = np.searchsorted(offsets, starts, side="right") - 1
-    for passage in _passages(data, offsets, starts):
-        together = passage[1:] == passage[:-1]
-        numbers, hits = np.unique(passage[:-1][listed & together], return_counts=True)
-        for number in numbers[hits >= least]:
-            first, last = np.searchsorted(passage, [number, number + 1])
-            licence, dice = best_template(np.unique(bigrams[first:last - 1]), min_dice)
-            own = found[rows[first]]
-            if licence and dice > own.get(licence, {"dice": 0.0})["dice"]:
-                own[licence] = {"licence": licence, "dice": float(dice),
-                                "start": int(starts[first] - offsets[rows[first]]),
-                                "end": int(ends[last - 1] - offsets[rows[first]])}
+    number = np.minimum(np.searchsorted(every, bigrams), len(every) - 1)
+    listed = np.flatnonzero((every[number] == bigrams) & (rows[1:] == rows[:-1]))
+    number = number[listed]
+    # Dice = 2 |A & T| / (|A| + |T|) is at most 2 min / (min + max).
+    ratio = (2 - min_dice) / min_dice
+    # Texts lie too far apart for a passage to reach from one into the next.
+    apart = listed + rows[listed] * (int(ratio * max(t.length for t in templates)) + 1)
+    passages = []
+    for template in templates:
+        size = len(template.numbers)
+        has = np.zeros(len(every), dtype=bool)
+        has[template.numbers] = True
+        own = np.flatnonzero(has[number])
+        least = ceil(size / ratio)
+        if len(own) < least:
+            continue
+        reach = apart[own]
+        dense = np.flatnonzero(reach[least - 1:] - reach[:len(own) - least + 1]
+                               < ratio * template.length)
+        if not len(dense):
+            continue
+        lengths = np.unique(np.linspace(least, ratio * template.length, 12).astype(int))
+        # Runs that overlap are one region; a passage lies in one region.
+        for group in np.split(dense, np.flatnonzero(np.diff(dense) >= least) + 1):
+            hits = listed[own[group[0]:group[-1] + least]]
+            first = hits[0]
+            shared = np.zeros(hits[-1] - first + 1, dtype=bool)
+            shared[hits - first] = True
+            start, end, dice = best_window(bigrams[first:hits[-1] + 1], shared, size, lengths)
+            if dice >= min_dice:
+                passages.append((-dice, start - end, template.licence, int(first + start),
+                                 int(first + end)))
+    # A passage belongs to the template it is most like, the longer one of equals.
+    taken = np.zeros(len(words), dtype=bool)
+    for less_dice, _, licence, first, last in sorted(passages):
+        if 2 * taken[first:last + 1].sum() < last + 1 - first:
+            taken[first:last + 1] = True
+            row = rows[first]
+            found[row].setdefault(licence, {
+                "licence": licence, "dice": -less_dice, "start": int(starts[first] - offsets[row]),
+                "end": int(ends[last] - offsets[row])})
     return [sorted(x.values(), key=lambda m: (-m["dice"], m["licence"])) for x in found]
 
 

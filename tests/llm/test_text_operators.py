@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from encore.llm.exact_texts import drop_exact_copies, exact_duplicate_texts
 from encore.llm.languages import best_path, identify_languages, keep_known_languages, learn_languages
-from encore.llm.licences import TEMPLATES, scan_licences
+from encore.llm.licences import TEMPLATES, scan_licences, scan_texts
 from encore.llm.mixing import mix_sources, mixed_documents
 from encore.llm.near_texts import band_count, drop_near_copies, near_duplicate_texts
 from encore.llm.packing import pack_documents
@@ -210,3 +210,19 @@ def test_licences(spark):
     assert [got[i].licence for i in range(1, 7)] == ["MIT", "CC-BY-NC-4.0", None, None, None, None]
     match = got[1].matches[0]
     assert rows[0][1][match.start:match.end].startswith("permission is hereby")
+
+
+def test_licences_inside_longer_texts():
+    # Made-up documents around the text of the licence in its usual three paragraphs.
+    mit = TEMPLATES["MIT"][2].replace("conditions: ", "conditions:\n\n").replace(
+        "Software. THE", "Software.\n\nTHE").replace("copies of the", "copies\n// of the")
+    prose = " ".join(f"word{i} of the software" for i in range(300))
+    notice = "Released under the MIT License"
+    texts = [f"{prose}\n\n{mit}\n\n{prose}", f"{prose}. {notice}. See {prose}",
+             f"{notice}. " * 50, prose, None, "Released under", "the MIT License",
+             f"{TEMPLATES['GPL-3.0'][0]} {prose} " * 2]
+    found = scan_texts(pa.array(texts))
+    assert [[m["licence"] for m in own] for own in found] == [["MIT"]] * 3 + [[]] * 4 + [["GPL-3.0"]]
+    passages = [text[own[0]["start"]:own[0]["end"]] for text, own in zip(texts[:3], found)]
+    assert passages == [mit.rstrip("."), notice, notice]
+    assert all(own[0]["dice"] == 1 for own in found[:3])
