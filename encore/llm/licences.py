@@ -10,7 +10,8 @@ bigrams lie close together, so passages are compared there alone.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
+from importlib.resources import files
 from math import ceil
 
 import numpy as np
@@ -32,7 +33,12 @@ _WARRANTY = (
     "DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, "
     "OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.")
 
-# Licence notices and texts by SPDX identifier.
+# A notice that grants nothing; it also stands beside licences, which go first.
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
+# Licence notices and short texts by SPDX identifier; the folder licence_texts
+# has the longer texts.  The titles of the Creative Commons licences tell apart
+# their legal codes, which differ in little else.
 TEMPLATES = {
     "MIT": [
         "Released under the MIT License.",
@@ -71,16 +77,53 @@ TEMPLATES = {
         "without fee is hereby granted, provided that the above copyright notice and this permission "
         "notice appear in all copies."],
     "CC-BY-4.0": [
+        "Creative Commons Attribution 4.0 International Public License",
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": [
+        "Creative Commons Attribution-ShareAlike 4.0 International Public License",
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
         "License."],
     "CC-BY-NC-4.0": [
+        "Creative Commons Attribution-NonCommercial 4.0 International Public License",
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
         "License."],
+    "CC-BY-ND-4.0": [
+        "Creative Commons Attribution-NoDerivatives 4.0 International Public License",
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International "
+        "License."],
+    "CC-BY-NC-SA-4.0": [
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International Public License",
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+        "International License."],
+    "CC-BY-NC-ND-4.0": [
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International Public License",
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+        "International License."],
+    "CC0-1.0": ["Licensed under CC0 1.0."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of "
+        "the GNU Lesser General Public License as published by the Free Software Foundation; either "
+        "version 2.1 of the License, or (at your option) any later version."],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of "
+        "the GNU Lesser General Public License as published by the Free Software Foundation; either "
+        "version 3 of the License, or (at your option) any later version."],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of "
+        "the GNU Affero General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License, or (at your option) any later version."],
+    ALL_RIGHTS_RESERVED: ["All rights reserved."],
 }
 
 
@@ -106,14 +149,29 @@ def _words(texts: pa.Array):
     return offsets, starts, ends, hash_spans(data, starts, ends)
 
 
+@dataclass(frozen=True)
+class Templates:
+    """Templates to compare with, and the sorted bigrams of all of them."""
+
+    listed: list[_Template]
+    bigrams: np.ndarray
+
+
+def prepare_templates(texts: list[tuple[str, str]]) -> Templates:
+    """Templates from pairs of licence and text; texts of one word match nothing."""
+    listed = [(licence, _bigrams(_words(pa.array([text]))[3])) for licence, text in texts]
+    every = np.unique(np.concatenate([np.zeros(0, np.uint64), *[own for _, own in listed]]))
+    return Templates([_Template(licence, np.searchsorted(every, np.unique(own)).astype(np.int32),
+                                len(own)) for licence, own in listed if len(own)], every)
+
+
 @lru_cache(maxsize=1)
-def _templates() -> tuple[list[_Template], np.ndarray]:
-    """The templates, and the sorted bigrams of all of them."""
-    listed = [(licence, _bigrams(_words(pa.array([text]))[3]))
-              for licence, texts in TEMPLATES.items() for text in texts]
-    every = np.unique(np.concatenate([bigrams for _, bigrams in listed]))
-    return [_Template(licence, np.searchsorted(every, np.unique(bigrams)), len(bigrams))
-            for licence, bigrams in listed], every
+def default_templates() -> Templates:
+    """The notices in ``TEMPLATES`` and the texts in the folder licence_texts."""
+    texts = [(licence, text) for licence, own in TEMPLATES.items() for text in own]
+    for file in (files("encore.llm") / "licence_texts").iterdir():
+        texts.append((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")))
+    return prepare_templates(texts)
 
 
 def best_window(bigrams: np.ndarray, shared: np.ndarray, size: int,
@@ -155,13 +213,15 @@ def best_window(bigrams: np.ndarray, shared: np.ndarray, size: int,
     return start, end, float(dice.max())
 
 
-def scan_texts(texts: pa.Array, min_dice: float = MIN_DICE) -> list[list[dict]]:
+def scan_texts(texts: pa.Array, templates: Templates | None = None,
+               min_dice: float = MIN_DICE) -> list[list[dict]]:
     """Licences found in each text, best first, with the passage's bytes."""
+    templates = templates or default_templates()
+    every = templates.bigrams
     offsets, starts, ends, words = _words(texts)
     found: list[dict[str, dict]] = [{} for _ in range(len(texts))]
-    if len(words) < 2:
+    if len(words) < 2 or not len(every):
         return [[] for _ in found]
-    templates, every = _templates()
     bigrams = _bigrams(words)
     rows = np.searchsorted(offsets, starts, side="right") - 1
     number = np.minimum(np.searchsorted(every, bigrams), len(every) - 1)
@@ -170,9 +230,9 @@ def scan_texts(texts: pa.Array, min_dice: float = MIN_DICE) -> list[list[dict]]:
     # Dice = 2 |A & T| / (|A| + |T|) is at most 2 min / (min + max).
     ratio = (2 - min_dice) / min_dice
     # Texts lie too far apart for a passage to reach from one into the next.
-    apart = listed + rows[listed] * (int(ratio * max(t.length for t in templates)) + 1)
+    apart = listed + rows[listed] * (int(ratio * max(t.length for t in templates.listed)) + 1)
     passages = []
-    for template in templates:
+    for template in templates.listed:
         size = len(template.numbers)
         has = np.zeros(len(every), dtype=bool)
         has[template.numbers] = True
@@ -205,33 +265,41 @@ def scan_texts(texts: pa.Array, min_dice: float = MIN_DICE) -> list[list[dict]]:
             found[row].setdefault(licence, {
                 "licence": licence, "dice": -less_dice, "start": int(starts[first] - offsets[row]),
                 "end": int(ends[last] - offsets[row])})
-    return [sorted(x.values(), key=lambda m: (-m["dice"], m["licence"])) for x in found]
+    return [sorted(x.values(), key=lambda m: (
+        m["licence"] == ALL_RIGHTS_RESERVED, -m["dice"], m["licence"])) for x in found]
 
 
 _MATCHES = pa.list_(pa.struct([("licence", pa.string()), ("dice", pa.float64()),
                                ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def _scan(batches):
+def _scan(templates, batches):
     for batch in batches:
         for part in text_slices(batch, "text", 4 << 20):
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(scan_texts(part.column(1)), _MATCHES)],
+                [part.column(0), pa.array(scan_texts(part.column(1), templates), _MATCHES)],
                 names=["id", "matches"])
 
 
-def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  templates: DataFrame | None = None) -> DataFrame:
     """The licences named or quoted in each document.
 
+    ``templates`` is a table of ``licence`` and ``text`` to look for, read on
+    the driver; by default common licences are (see ``default_templates``).
+
     Returns one row per document: the id, ``licence`` and ``dice`` of the best
     match (NULL where none reaches 0.8) and ``matches``, the best passage for
     each licence found with its ``start`` and ``end`` (bytes of the text).
     NULL, empty and one-word texts match nothing; ids may repeat or be NULL;
     other columns are ignored; an empty table gives an empty result.
     """
+    wanted = default_templates() if templates is None else prepare_templates(
+        [tuple(row) for row in templates.select("licence", "text").dropna().collect()])
     id_type = docs.schema[id_col].dataType.simpleString()
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _scan, f"id {id_type}, matches array<struct<licence:string,dice:double,start:int,end:int>>")
+        partial(_scan, wanted),
+        f"id {id_type}, matches array<struct<licence:string,dice:double,start:int,end:int>>")
     best = F.get("matches", F.lit(0))
     return found.select(F.col("id").alias(id_col), best["licence"].alias("licence"),
                         best["dice"].alias("dice"), "matches")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from encore.llm.exact_texts import drop_exact_copies, exact_duplicate_texts
 from encore.llm.languages import best_path, identify_languages, keep_known_languages, learn_languages
-from encore.llm.licences import TEMPLATES, scan_licences, scan_texts
+from encore.llm.licences import (
+    ALL_RIGHTS_RESERVED, TEMPLATES, scan_licences, scan_texts)
 from encore.llm.mixing import mix_sources, mixed_documents
 from encore.llm.near_texts import band_count, drop_near_copies, near_duplicate_texts
 from encore.llm.packing import pack_documents
@@ -226,3 +227,22 @@ def test_licences_inside_longer_texts():
     passages = [text[own[0]["start"]:own[0]["end"]] for text, own in zip(texts[:3], found)]
     assert passages == [mit.rstrip("."), notice, notice]
     assert all(own[0]["dice"] == 1 for own in found[:3])
+
+
+def test_full_licence_texts():
+    folder = Path(corpus_pipeline.__file__).parent / "encore/llm/licence_texts"
+    texts = {f.stem: f"Some project\nAll rights reserved.\n\n{f.read_text()}" for f in folder.iterdir()}
+    found = scan_texts(pa.array([*texts.values(), "(c) Somebody. All rights reserved."]))
+    assert [own[0]["licence"] for own in found] == [*texts, ALL_RIGHTS_RESERVED]
+    assert {"Apache-2.0", "GPL-3.0", "MPL-2.0", "BSD-3-Clause", "Unlicense", "CC0-1.0"} <= set(texts)
+
+
+def test_own_licence_templates(spark):
+    # A made-up licence.
+    own = spark.createDataFrame([("house", "Free for use in this house"), ("none", None), ("x", "one")],
+                                "licence string, text string")
+    docs = spark.createDataFrame([(1, "It is free for use in this house. MIT License"),
+                                  (2, "Released under the MIT License")], "doc_id long, text string")
+    got = {r.doc_id: r.licence for r in scan_licences(docs, templates=own).collect()}
+    assert got == {1: "house", 2: None}
+    assert scan_licences(docs, templates=own.limit(0)).where("licence is not null").count() == 0
