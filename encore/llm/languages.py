@@ -6,8 +6,9 @@ language that is written in the word's script, and a Viterbi pass over the
 words, with a penalty for each change of language, labels the spans.
 
 For most texts the pass needs no loop: if no stretch of words prefers another
-language to the text's best one by more than the penalty, the best path
-never leaves that language.  Only texts that fail this test are walked word
+language to the text's best one by more than half the penalty, the best path
+never leaves that language: two stretches that share one change of language
+cannot make up for it either.  Only texts that fail this test are walked word
 by word.
 """
 
@@ -137,7 +138,7 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
     best = int(scores.sum(axis=0).argmax())
     gains = np.cumsum(scores - scores[:, best:best + 1], axis=0, dtype=np.float64)
     lowest = np.minimum.accumulate(np.vstack([np.zeros((1, gains.shape[1])), gains[:-1]]), axis=0)
-    if (gains - lowest).max() <= penalty:
+    if (gains - lowest).max() <= penalty / 2:
         return np.full(len(scores), best)
     came_from = np.empty(scores.shape, dtype=np.int32)
     stay = np.arange(scores.shape[1])

@@ -203,6 +203,11 @@ def test_best_path_equals_full_search():
         assert worth(best_path(scores, 2.5).tolist()) == pytest.approx(best)
 
 
+def test_best_path_keeps_two_halves_that_pay_only_together():
+    scores = np.array([[0.0, -40.0, -15.0], [-40.0, 0.0, -15.0]])
+    assert best_path(scores, 20.0).tolist() == [0, 1]
+
+
 def test_licences(spark):
     rows = [(1, f"some words\n{TEMPLATES['MIT'][2].lower()}\n\nmore"), (2, "Licensed under CC BY-NC 4.0"),
             (3, "a license to drive"), (4, None), (5, ""), (6, "word")]
