@@ -43,7 +43,7 @@ def _stage(function: Callable) -> Callable:
 
 @_stage
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and those in no single learned language."""
+    """Drop texts without letters and those that fit no learned language."""
     return keep_known_languages(docs, learn_languages(docs))
 
 

@@ -221,16 +221,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     return labelled.withColumnRenamed("id", id_col)
 
 
-def _keep_labelled(model, text_col, least_score, batches):
+def fit_learned_languages(texts: list[str | None], model: LanguageModel) -> np.ndarray:
+    """Whether each text has letters that a learned language is written in, or
+    any letters when nothing was learned."""
+    at, _, scripts, _, text_start = _scan([t or "" for t in texts])
+    if model.names:
+        at = at[model.written.any(axis=1)[scripts]]
+    return np.diff(np.searchsorted(at, text_start)) > 0
+
+
+def _keep_fitting(model, text_col, batches):
     for batch in batches:
         for part in text_slices(batch, text_col, 2 << 20):
             texts = part.column(part.schema.get_field_index(text_col)).to_pylist()
-            yield part.filter(pa.array([lang != UNKNOWN and score >= least_score
-                                        for lang, score, _ in label_texts(texts, model)]))
+            yield part.filter(pa.array(fit_learned_languages(texts, model)))
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
-                         least_score: float = 0.5) -> DataFrame:
-    """The documents, all columns unchanged, of which one learned language
-    holds at least ``least_score`` of the letters; texts without letters go."""
-    return docs.mapInArrow(partial(_keep_labelled, model, text_col, least_score), docs.schema)
+def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The documents, all columns unchanged, that fit at least one learned
+    language; texts in several languages stay, texts without letters go."""
+    return docs.mapInArrow(partial(_keep_fitting, model, text_col), docs.schema)

@@ -187,6 +187,11 @@ def test_languages(spark):
     assert [(s.start, s.end, s.lang) for s in got[4].spans] == [
         (0, len(first), "aa"), (len(first) + 1, len(first) + 1 + len(second), "bb")]
     assert {r.doc_id for r in keep_known_languages(docs, model).collect()} == {1, 2, 3, 4}
+    several = spark.createDataFrame([(1, " ".join(text(x, 20) for x in parts)), (2, "αβγ δεζ"), (3, "1 2")],
+                                    "doc_id long, text string")
+    assert {r.doc_id for r in keep_known_languages(several, model).collect()} == {1}
+    nothing = learn_languages(known.where("lang is null"))
+    assert {r.doc_id for r in keep_known_languages(several, nothing).collect()} == {1, 2}
 
 
 def test_best_path_equals_full_search():
