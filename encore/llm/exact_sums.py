@@ -36,22 +36,25 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def summed_arrays(table: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], dict],
-                  kind: str = "decimal(38,0)") -> dict[int, list]:
+                  kind: str = "decimal(38,0)") -> dict[int, list | np.ndarray]:
     """Add up what ``partial`` returns for the rows of each partition: arrays by
-    integer key, those of one key equally long.  ``kind`` is the entries' type."""
-    whole = kind != "double"
+    integer key, those of one key equally long.
+
+    ``kind`` is the type of the entries: ``decimal(38,0)`` for whole numbers of any
+    size, returned as Python integers, or ``long`` or ``double``.
+    """
+    big = kind not in ("long", "double")
+    arrow_type = pa.decimal128(38, 0) if big else pa.int64() if kind == "long" else pa.float64()
 
     def rows(batches):
         for key, values in partial(batches).items():
             yield pa.RecordBatch.from_pydict({
                 "key": pa.array([key] * len(values), pa.int64()),
                 "at": pa.array(np.arange(len(values), dtype=np.int64)),
-                "value": pa.array([int(v) for v in values] if whole else values,
-                                  pa.decimal128(38, 0) if whole else pa.float64())})
+                "value": pa.array([int(v) for v in values] if big else values, arrow_type)})
 
     sums = (table.mapInArrow(rows, f"key long, at long, value {kind}")
-            .groupBy("key", "at").agg(F.sum("value").cast(kind).alias("value")).collect())
-    arrays: dict[int, list] = {}
-    for row in sorted(sums):
-        arrays.setdefault(row.key, []).append(int(row.value) if whole else row.value)
-    return arrays
+            .groupBy("key", "at").agg(F.sum("value").cast(kind).alias("value"))
+            .toPandas().sort_values(["key", "at"]))
+    return {int(key): [int(v) for v in own] if big else own.to_numpy()
+            for key, own in sums.groupby("key")["value"]}

@@ -159,7 +159,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = learn_classifier(docs.where(~held_out).join(labels, "doc_id"), "toxic")
+    model = learn_classifier(docs.where(~held_out), labels, "toxic")
     return classify_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))

@@ -1,11 +1,13 @@
 """A linear text classifier over character n-grams, scaled by how much each
 n-gram tells the two classes apart.
 
-The n-grams of all labelled texts are counted per class.  The naive Bayes
-log-count ratio of an n-gram says how much likelier it is in texts of class 1,
-and multiplies its frequency before a logistic regression is fitted.  Counting,
-feature extraction and scoring are one pass each over the texts; only the counts
-and the features of a bounded sample of labelled texts reach the driver.
+The n-grams of labelled texts are counted per class.  The naive Bayes log-count
+ratio of an n-gram says how much likelier it is in texts of class 1, and
+multiplies its frequency before a logistic regression is fitted.
+
+Learning costs the same at any size of the corpus: it uses a bounded number of
+labelled texts, drawn by a hash from all of them, and only their ids are
+broadcast.  Scoring is one pass over all texts.
 """
 
 from __future__ import annotations
@@ -21,12 +23,15 @@ from pyspark.sql import functions as F
 
 from encore.llm.exact_sums import summed_arrays
 from encore.llm.words import text_slices
+from encore.session import materialize
 
 GRAM = 5
 BITS = 18
-# N-grams that take part in the regression, and labelled texts it is fitted to.
+# Labelled texts whose n-grams are counted, those of them that the regression is
+# fitted to, and the n-grams that take part in it.
+COUNTED_TEXTS = 32_768
+FITTED_TEXTS = 8_192
 FEATURES = 1_024
-SAMPLE_TEXTS = 8_192
 RIDGE = 0.1
 # Frequencies are per 100 characters; in a shorter text than this they would be
 # those of a few n-grams.
@@ -136,32 +141,46 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = RIDGE) -> np.ndarr
     return weights
 
 
-def learn_classifier(labelled: DataFrame, label_col: str, text_col: str = "text") -> TextClassifier:
-    """Learn from all texts labelled 0 or 1; rows with another label or none teach
-    nothing.
-
-    The log-count ratios come from all labelled texts.  The regression is fitted
-    to the ``FEATURES`` most telling n-grams in at most ``SAMPLE_TEXTS`` texts,
-    drawn by a hash of the text, so reruns agree; copies with one label count as
-    one text there.  With no labelled text at all every score is 0.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, most: int = COUNTED_TEXTS,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(place, label, text)``: at most ``most`` different texts labelled 0 or 1,
+    those with the smallest hashes, which are their ``place``."""
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = texts.withColumn("hash", F.xxhash64("text"))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("long").alias("label"))
+    chosen = (texts.select("id", "hash").join(known.where("label in (0, 1)"), "id")
+              .groupBy("hash", "label").agg(F.min("id").alias("id"))
+              .orderBy("hash", "label").limit(most))
+    # A broadcast of ``most`` rows, so no text is shuffled to find its label.
+    return (texts.join(F.broadcast(chosen), ["id", "hash"])
+            .select(F.col("hash").alias("place"), "label", "text").dropDuplicates(["place", "label"]))
+
+
+def learn_classifier(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id",
+                     text_col: str = "text") -> TextClassifier:
+    """Learn from the texts of ``docs`` that ``labels`` marks 0 or 1 by their id.
+
+    Other labels teach nothing, and copies with one label count as one text.  The
+    log-count ratios come from ``COUNTED_TEXTS`` texts at most, and the regression
+    from ``FITTED_TEXTS`` of them and the ``FEATURES`` most telling n-grams.  Texts
+    are drawn by their hash, so reruns agree.  With no labelled text at all every
+    score is 0.
     """
-    texts = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                            F.col(label_col).cast("long").alias("label")).where("label in (0, 1)")
-    counts = summed_arrays(texts, _count_grams)
+    texts = materialize(labelled_texts(docs, labels, label_col, id_col=id_col, text_col=text_col))
+    counts = summed_arrays(texts.select("text", "label"), _count_grams, "long")
     if not counts:
         return TextClassifier(np.zeros(1 << BITS), -np.inf)
-    clean, marked = (np.array(counts[label], dtype=np.float64) + 1 for label in (0, 1))
+    clean, marked = (counts[label] + 1.0 for label in (0, 1))
     ratio = np.log((marked / marked.sum()) / (clean / clean.sum()))
     chosen = np.argsort(-np.abs(ratio) * np.sqrt(marked), kind="stable")[:FEATURES]
     places = np.full(1 << BITS, FEATURES, dtype=np.int32)
     places[chosen] = np.arange(FEATURES)
-    placed = texts.withColumn("place", F.xxhash64("text", "label"))
-    last = (placed.select("place").distinct().orderBy("place").limit(SAMPLE_TEXTS)
+    last = (texts.select("place").orderBy("place").limit(FITTED_TEXTS)
             .agg(F.max("place")).first()[0])
-    sample = (placed.where(F.col("place") <= last).dropDuplicates(["place"])
+    sample = (texts.where(F.col("place") <= last).select("text", "label", "place")
               .mapInArrow(partial(_extract, places),
                           "place long, label long, at array<int>, value array<float>")
-              .toPandas().sort_values("place"))
+              .toPandas().sort_values(["place", "label"]))
     x = np.zeros((len(sample), FEATURES + 1))
     for row, at, value in zip(x, sample["at"], sample["value"]):
         row[at] = value * ratio[chosen[at]]

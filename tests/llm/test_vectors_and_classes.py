@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from encore.llm.clusters import cluster_vectors, loosening, reassign, squared_distances
 from encore.llm.eigen import count_above, leading_eigenpairs
 from encore.llm.exact_sums import complete, fixed_point
-from encore.llm.text_classifier import classify_texts, learn_classifier
+from encore.llm.text_classifier import classify_texts, labelled_texts, learn_classifier
 from encore.llm.whitening import fit_whitening, whiten_vectors, whitening_error
 
 SCHEMA = "id long, vector array<bigint>, whitened string, cluster string"
@@ -156,8 +156,10 @@ def test_text_classifier(spark):
 
     rows = [(text(i % 5 == 0, int(rng.integers(60, 300))), int(i % 5 == 0), "clash") for i in range(500)]
     odd = [(None, 0, None), ("", 0, None), ("zorked", None, None), ("zorked", 7, None), *rows[:1] * 50]
-    known = spark.createDataFrame(rows + odd, "text string, label int, score string")
-    model = learn_classifier(known, "label")
+    known = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + odd)],
+                                  "doc_id long, text string, label int, score string")
+    texts, labels = known.drop("label"), known.drop("text")
+    model = learn_classifier(texts, labels, "label")
     new = [(i, text(i % 2 == 1, 200)) for i in range(60)]
     new += [(100, None), (100, ""), (None, "zorked quimbly zorked"), (102, text(True, 60_000)), (103, text(False, 60_000))]
     docs = spark.createDataFrame(new, "doc_id long, text string").withColumn("score", F.lit("clash"))
@@ -166,8 +168,10 @@ def test_text_classifier(spark):
     by_id = {r.doc_id: r.score >= 0.5 for r in got}
     assert sum(by_id[i] == (i % 2 == 1) for i in range(60)) >= 58
     assert by_id[None] and by_id[102] and not by_id[103] and not by_id[100]
-    again = learn_classifier(known.repartition(5), "label")
+    again = learn_classifier(texts.repartition(5), labels, "label")
     assert np.allclose(again.weights, model.weights)
-    nothing = learn_classifier(known.where("label is null"), "label")
+    nothing = learn_classifier(texts, labels.where("label is null"), "label")
     assert {r.score for r in classify_texts(docs, nothing).collect()} == {0.0}
     assert classify_texts(docs.limit(0), model).count() == 0
+    few = labelled_texts(texts, labels, "label", most=20).collect()
+    assert len(few) == 20 == len({r.place for r in few})
