@@ -41,7 +41,8 @@ def per_user_metrics(predictions: DataFrame, truth: DataFrame, ndcg_k: int = 10,
 
     ``predictions``: ``(*list_keys, [user_id,] position, recording_id)`` with
     distinct items per list.  Without ``user_id`` it is one list per
-    ``list_keys`` value, given to every user.  ``truth``:
+    ``list_keys`` value, given to every user; if it has ``truth_keys``, to those
+    of that part alone.  ``truth``:
     ``(*truth_keys, user_id, recording_id)``, distinct pairs.  ``users``
     (``*truth_keys, user_id``) restricts the scored users; by default every
     user with truth is scored, and a user without predictions scores 0.
@@ -61,11 +62,11 @@ def per_user_metrics(predictions: DataFrame, truth: DataFrame, ndcg_k: int = 10,
         truth_stats = truth_stats.crossJoin(
             F.broadcast(predictions.select(*list_keys).distinct()))
 
+    parts = [k for k in truth_keys if k in predictions.columns]
     if shared_list:
-        hits = truth.join(F.broadcast(predictions), on=ITEM_ID, how="inner")
+        hits = truth.join(F.broadcast(predictions), on=[*parts, ITEM_ID], how="inner")
     else:
-        hits = predictions.join(truth, on=[*[k for k in truth_keys if k in predictions.columns],
-                                           USER, ITEM_ID], how="inner")
+        hits = predictions.join(truth, on=[*parts, USER, ITEM_ID], how="inner")
     group = [*truth_keys, *list_keys, USER]
     if bounded_lists:
         hit_no = F.row_number().over(Window.partitionBy(*group).orderBy("position"))

@@ -1,4 +1,4 @@
-"""Audits of a listen log: missing fields and exact repeats.
+"""Audits of a listen log: missing fields, exact repeats and spellings of keys.
 
 Repeats are rows equal on (user, key, time), NULL equal to NULL.  Every
 operator here is one aggregation with map-side partial aggregation, so a
@@ -7,7 +7,9 @@ group of copies, however large, is reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.sources.listens import EVENT_COLUMNS, KEY, TS, USER
@@ -71,3 +73,22 @@ def log_profile(events: DataFrame) -> DataFrame:
         "n_rows", "n_users", "n_items", "n_pairs",
         (F.col("n_rows") - F.col("n_distinct")).alias("n_surplus"),
         "min_ts", "max_ts")
+
+
+def plain_form(key: Column) -> Column:
+    """A key without what separates spellings of it: letters A-Z in lower case,
+    U+2011 as a plain hyphen, no blanks at either end."""
+    upper = string.ascii_uppercase + "\u2011"
+    return F.trim(F.translate(key, upper, string.ascii_lowercase + "-"))
+
+
+def spelling_groups(events: DataFrame) -> DataFrame:
+    """``(plain_form, recording_msid, n_rows, n_users)`` of every key that shares its
+    plain form with another one."""
+    per_pair = (events.where(F.col(KEY).isNotNull()).groupBy(KEY, USER)
+                .agg(F.count(F.lit(1)).alias("_rows")))
+    keys = (per_pair.groupBy(KEY).agg(F.sum("_rows").alias("n_rows"), F.count(USER).alias("n_users"))
+            .withColumn("plain_form", plain_form(F.col(KEY))))
+    several = (keys.groupBy("plain_form").agg(F.count(F.lit(1)).alias("_spellings"))
+               .where("_spellings > 1").select("plain_form"))
+    return keys.join(several, "plain_form").select("plain_form", KEY, "n_rows", "n_users")

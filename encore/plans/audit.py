@@ -97,6 +97,16 @@ def sample_train_small(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 
 
 
+def recording_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recordings of both logs whose plays are split over several spellings of one
+    key (case, blanks at the ends, kind of hyphen), with the rows and listeners of
+    each spelling.  Look at these before an id map is built: every spelling would
+    get an id of its own."""
+    apply_job_conf(spark)
+    logs = read_log(spark, data_dir, "train").unionByName(read_log(spark, data_dir, "test"))
+    return quality.spelling_groups(logs)
+
+
 # DuckDB restatements of the audit jobs, over views named after the logs.
 def _per_log_sql(select_list: str) -> str:
     parts = [f"SELECT '{log}' AS log, {select_list} FROM {table}"
@@ -161,3 +171,15 @@ UNION ALL
 SELECT 'test', user_id, recording_msid, "timestamp" FROM interactions_test
 WHERE user_id IS NOT NULL AND recording_msid IS NOT NULL AND "timestamp" IS NOT NULL
 """
+
+RECORDING_SPELLING_GROUPS_SQL = """
+WITH both_logs AS (
+  SELECT user_id, recording_msid FROM interactions_train
+  UNION ALL SELECT user_id, recording_msid FROM interactions_test),
+keys AS (
+  SELECT trim(replace(translate(recording_msid, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                'abcdefghijklmnopqrstuvwxyz'), chr(8209), '-'), ' ') AS plain_form,
+         recording_msid, COUNT(*) AS n_rows, COUNT(DISTINCT user_id) AS n_users
+  FROM both_logs WHERE recording_msid IS NOT NULL GROUP BY recording_msid)
+SELECT * FROM keys QUALIFY COUNT(*) OVER (PARTITION BY plain_form) > 1
+"""

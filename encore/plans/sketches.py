@@ -37,11 +37,10 @@ def listeners_per_key(events: DataFrame) -> DataFrame:
 
 
 def approx_listeners_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and distinct listeners of every key of the training log; rows
-    without a listener count for nothing."""
+    """Rows and distinct listeners of every key of the training log; a row
+    without a listener is a row of its key, but no listener."""
     apply_job_conf(spark)
-    events = read_log(spark, data_dir, "train").where(F.col(USER).isNotNull())
-    counts = listeners_per_key(events)
+    counts = listeners_per_key(read_log(spark, data_dir, "train"))
     return counts.select(KEY, "n_rows", F.col("n_listeners").alias("est_listeners"))
 
 
@@ -143,7 +142,7 @@ def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 # these jobs are exact, so they can be compared as equal.
 APPROX_LISTENERS_PER_ITEM_SQL = """
 SELECT recording_msid, COUNT(*) AS n_rows, COUNT(DISTINCT user_id) AS est_listeners
-FROM interactions_train WHERE recording_msid IS NOT NULL AND user_id IS NOT NULL
+FROM interactions_train WHERE recording_msid IS NOT NULL
 GROUP BY recording_msid
 """
 

@@ -44,9 +44,10 @@ def stream_interaction_counts(spark: SparkSession, data_dir: str,
     as the log arrives."""
     target, progress = streams.job_folders(spark, output_dir, "pair-counts")
     stream = _source(spark, data_dir, max_files_per_trigger)
-    streams.keyed_aggregate(streams.interaction_counts_stream(stream), target, progress)
+    streams.keyed_aggregate(streams.interaction_counts_stream(stream), target, progress,
+                            [USER, KEY])
     return streams.read_keyed(
-        spark, target, [USER, KEY], ["n_events", "first_ts", "last_ts"],
+        spark, target,
         f"{USER} bigint, {KEY} string, n_events bigint, first_ts timestamp, last_ts timestamp")
 
 
@@ -56,8 +57,8 @@ def stream_duplicate_total(spark: SparkSession, data_dir: str, output_dir: str |
     log, from running copy counts per triple."""
     target, progress = streams.job_folders(spark, output_dir, "copies")
     stream = _source(spark, data_dir, max_files_per_trigger)
-    streams.keyed_aggregate(streams.copy_counts_stream(stream), target, progress)
-    copies = streams.read_keyed(spark, target, [USER, KEY, TS], ["n_copies"],
+    streams.keyed_aggregate(streams.copy_counts_stream(stream), target, progress, [USER, KEY, TS])
+    copies = streams.read_keyed(spark, target,
                                 f"{USER} bigint, {KEY} string, {TS} timestamp, n_copies bigint")
     totals = copies.agg(F.coalesce(F.sum("n_copies"), F.lit(0)).cast("long").alias("n_rows"),
                         F.count(F.lit(1)).alias("n_distinct"))
@@ -71,8 +72,8 @@ def stream_item_popularity(spark: SparkSession, data_dir: str, output_dir: str |
     listener counts once per key however often and late it plays it."""
     target, progress = streams.job_folders(spark, output_dir, "popularity")
     stream = _source(spark, data_dir, max_files_per_trigger)
-    streams.keyed_aggregate(streams.listener_plays_stream(stream), target, progress)
-    plays = streams.read_keyed(spark, target, [KEY, USER], ["n_events"],
+    streams.keyed_aggregate(streams.listener_plays_stream(stream), target, progress, [KEY, USER])
+    plays = streams.read_keyed(spark, target,
                                f"{KEY} string, {USER} bigint, n_events bigint")
     per_key = plays.groupBy(KEY).agg(F.sum("n_events").cast("long").alias("n_events"),
                                      F.count(F.lit(1)).alias("n_listeners"))
@@ -84,9 +85,9 @@ def stream_null_key_count(spark: SparkSession, data_dir: str, output_dir: str |
     """Running counts of rows missing the user, the key, the time or any."""
     target, progress = streams.job_folders(spark, output_dir, "null-counts")
     stream = _source(spark, data_dir, max_files_per_trigger)
-    streams.keyed_aggregate(streams.null_counts_stream(stream), target, progress)
+    streams.keyed_aggregate(streams.null_counts_stream(stream), target, progress, ["scope"])
     values = ["n_rows", "n_null_user", "n_null_key", "n_null_time", "n_null_any"]
-    table = streams.read_keyed(spark, target, ["scope"], values,
+    table = streams.read_keyed(spark, target,
                                "scope string, " + ", ".join(f"{v} bigint" for v in values))
     # Before any row arrives the table is empty; report zeros then.
     zero = spark.createDataFrame([("all",) + (0,) * len(values)], table.schema)

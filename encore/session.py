@@ -76,8 +76,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 class IntermediateTables:
     """The tables that jobs wrote while a ``table_scope`` was open."""
 
-    def __init__(self) -> None:
-        self.paths: list[str] = []
+    def __init__(self, paths: list[str] | None = None) -> None:
+        self.paths = list(paths or [])
 
     def release(self, spark: SparkSession) -> None:
         """Remove the tables.  Results that were derived from them and not

@@ -27,7 +27,7 @@ LISTEN_SCHEMA = T.StructType([
     T.StructField(TS, T.TimestampType(), True),
 ])
 
-FOOTER_READERS = 16
+FOOTER_READERS = 32
 
 # Table names of the three delivered logs, by the short name used in results.
 LOG_TABLES = {
@@ -62,20 +62,35 @@ def check_schema(found: T.StructType, declared: T.StructType = LISTEN_SCHEMA,
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def _layout(spark: SparkSession, file: str) -> str:
+    """The columns that a file's own footer states, as text."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+        jvm.org.apache.hadoop.fs.Path(file), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return reader.getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
+
+
 def check_files(spark: SparkSession, path: str) -> DataFrame:
     """Check the footer of every file of a log and return the log, unread.
 
     A reader takes the schema of one file for that of the whole log and fills
     columns that another file lacks with NULL, so each file is asked for its
-    own.  Footers are read in tasks, many files at a time.
+    own.  Footers are read many at a time without starting a job; Spark is only
+    asked what it makes of one file of each layout, mostly a single one.
     """
     log = spark.read.parquet(path)
     check_schema(log.schema, where=path)
     files = [unquote(f) for f in log.inputFiles()]
     if len(files) > 1:
         with ThreadPoolExecutor(FOOTER_READERS) as pool:
-            for file, own in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
-                check_schema(own, where=file)
+            one_of_each = dict(zip(pool.map(lambda f: _layout(spark, f), files), files))
+        for file in one_of_each.values():
+            check_schema(spark.read.parquet(file).schema, where=file)
     return log
 
 

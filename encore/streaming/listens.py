@@ -13,11 +13,12 @@ state covers the whole history.  On a cluster the RocksDB state store keeps
 that state on local disk instead of the JVM heap; it is switched on for a
 session that has not chosen a state store.
 
-Running aggregates are written to a *keyed table*: each micro-batch appends
-its updated keys, with their new totals, under ``batch=<id>``.  A replayed
-batch appends the same rows again, and readers take one row per key from
-its latest batch, so the table reads as updated in place per key without
-any file being rewritten or removed.
+Running aggregates are written to a *keyed table* that holds one row per key.
+Each micro-batch puts the new totals of its keys in place of the old ones and
+publishes the result as the table's next version (:mod:`encore.sources.versions`),
+so a plain reader of the current version sees every key once.  The version
+carries the number of its last batch, and a replayed batch changes nothing.  A
+batch rewrites the table, so on a long log let a batch take many files.
 """
 
 from __future__ import annotations
@@ -27,13 +28,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.session import apply_job_conf, ensure_checkpoint_dir
+from encore.session import IntermediateTables, apply_job_conf, ensure_checkpoint_dir
 from encore.sources.datasets import filesystem_path
 from encore.sources.listens import KEY, LISTEN_SCHEMA, TS, USER, check_files
+from encore.sources.versions import current_version, publish
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 BATCH = "batch"
+ROWS = "rows"
 BETA = 16
 FILES_PER_BATCH = 1000
 
@@ -99,30 +102,40 @@ def dedup(stream: DataFrame, target: str, checkpoint: str) -> None:
     ingest(stream.dropDuplicates([USER, KEY, TS]), target, checkpoint)
 
 
-def _keyed_writer(target: str):
+def _keyed_writer(target: str, keys: list[str]):
+    written: list[IntermediateTables] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("append").partitionBy(BATCH).parquet(target))
+        spark = batch.sparkSession
+        version = current_version(spark, target)
+        if version and version.marks[BATCH] >= batch_id:
+            return
+        rows = batch
+        if version:
+            values = F.struct(*[c for c in batch.columns if c not in keys])
+            both = (version.read(spark, ROWS).select(*keys, values.alias("_values"), F.lit(0).alias("_new"))
+                    .unionByName(batch.select(*keys, values.alias("_values"), F.lit(1).alias("_new"))))
+            rows = (both.groupBy(*keys).agg(F.max_by("_values", "_new").alias("_values"))
+                    .select(*keys, "_values.*"))
+        version = publish(spark, target, {ROWS: rows}, {BATCH: batch_id})
+        # Readers of the last version can finish; what this run wrote before it can go.
+        written.append(IntermediateTables(version.tables[ROWS]))
+        if len(written) > 2:
+            written.pop(0).release(spark)
+
     return write
 
 
-def keyed_aggregate(updates: DataFrame, target: str, checkpoint: str) -> None:
+def keyed_aggregate(updates: DataFrame, target: str, checkpoint: str, keys: list[str]) -> None:
     """Run a streaming aggregation in update mode into a keyed table."""
-    _run(updates.writeStream.outputMode("update").foreachBatch(_keyed_writer(target)),
+    _run(updates.writeStream.outputMode("update").foreachBatch(_keyed_writer(target, keys)),
          checkpoint)
 
 
-def read_keyed(spark: SparkSession, target: str, keys: list[str], values: list[str],
-               schema: str) -> DataFrame:
-    """The keyed table's current rows: per key, the values of its latest batch."""
-    try:
-        table = spark.read.parquet(target)
-    except Exception as err:  # nothing written yet: no batch had updates
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest")
-    return table.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+def read_keyed(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The keyed table's current rows; none before the first batch."""
+    version = current_version(spark, target)
+    return version.read(spark, ROWS) if version else spark.createDataFrame([], schema)
 
 
 def interaction_counts_stream(stream: DataFrame) -> DataFrame:

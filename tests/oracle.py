@@ -1,6 +1,7 @@
 """Helpers that run a DuckDB restatement of a job and compare results."""
 
 import os
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -26,6 +27,8 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
             out[name] = col.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(col):
             out[name] = col.astype("datetime64[us]")
+        elif col.map(lambda v: type(v) is date).any():
+            out[name] = pd.to_datetime(col).astype("datetime64[us]")
         elif col.dtype == object and len(col) and isinstance(
                 col.dropna().iloc[0] if col.notna().any() else None, (list, np.ndarray)):
             out[name] = col.map(lambda v: None if v is None else tuple(int(x) for x in v))

@@ -46,3 +46,15 @@ def test_missing_or_mistyped_columns_fail(spark, tmp_path):
     for name in ("missing", "mistyped"):
         with pytest.raises(SchemaMismatch):
             read_listens(spark, str(tmp_path / name))
+
+
+def test_more_files_start_no_more_jobs(spark, tmp_path):
+    started = []
+    for files in (2, 60):
+        log = str(tmp_path / f"log{files}")
+        frame(spark, [(n, "a", n) for n in range(files)]).repartition(files).write.parquet(log)
+        spark.sparkContext.setJobGroup(log, log)
+        read_listens(spark, log)
+        started.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(log)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert started[1] <= started[0]
