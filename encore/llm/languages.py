@@ -30,6 +30,8 @@ SWITCH_PENALTY = 20.0
 # A language is a candidate for a script that holds this share of its letters.
 SCRIPT_SHARE = 0.001
 UNKNOWN = "und"
+# Letters that must be in learned languages for a document to be kept.
+KNOWN_SHARE = 0.5
 
 # Unicode blocks of each script: first and last code point.
 SCRIPTS = {
@@ -62,30 +64,38 @@ class LanguageModel:
 
 
 @lru_cache(maxsize=1)
-def _letters() -> tuple[np.ndarray, np.ndarray]:
-    """Per code point: its lower-case letter (0 if it is none) and its script."""
+def _letters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per code point: its lower-case form if it can be part of a word (else 0),
+    whether it is a letter by itself and not a mark, and its script.  The last
+    entry stands for all code points beyond, none of which is a letter."""
     lower = np.zeros(0x40000, dtype=np.uint32)
-    for code in range(0x20000):
-        char = chr(code)
-        if unicodedata.category(char)[0] in "LM":
-            lower[code] = ord(char.lower()[0])
-    lower[0x20000:] = np.arange(0x20000, 0x40000)
+    alone = np.zeros(len(lower), dtype=bool)
+    for code in range(len(lower)):
+        kind = unicodedata.category(chr(code))[0]
+        if kind in "LM":
+            lower[code] = ord(chr(code).lower()[0])
+            alone[code] = kind == "L"
     script = np.zeros(len(lower), dtype=np.uint8)
     for number, blocks in enumerate(SCRIPTS.values(), 1):
         for first, last in blocks:
             script[first:last + 1] = number
-    return lower, script
+    return lower, alone, script
 
 
 def _scan(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All letters of the texts: position, trigram bucket and script, then
-    whether each begins a word, and where each text begins."""
-    lower, script = _letters()
+    whether each begins a word, and where each text begins.  Marks without any
+    letter, as in some emoji, are no word."""
+    lower, alone, script = _letters()
     joined = "".join(t + " " for t in texts)
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     codes = np.minimum(codes, len(lower) - 1)
     low = np.concatenate([[0], lower[codes], [0]]).astype(np.uint32)
     at = np.flatnonzero(low[1:-1])
+    is_letter = alone[codes[at]]
+    if not is_letter.all():
+        word = np.flatnonzero(low[at] == 0)
+        at = at[np.repeat(np.logical_or.reduceat(is_letter, word), np.diff(np.append(word, len(at))))]
     before, own, after = low[at], low[at + 1], low[at + 2]
     mixed = before * np.uint32(2654435761) ^ own * np.uint32(2246822519) ^ after * np.uint32(3266489917)
     mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(668265263)
@@ -156,37 +166,49 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
     return path
 
 
-def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str, float, list]]:
-    """Per text: its language, the share of its letters in spans of that
-    language, and the spans as ``(start, end, lang)`` in code points."""
-    unknown = (UNKNOWN, 0.0, [])
+def _label_words(texts: list[str | None], model: LanguageModel, reject: bool = False):
+    """Per text None if it has no letter, else its start, the language of each word
+    as a column of ``model.scores``, and the letters, start and end of each word.
+
+    With ``reject``, one more column stands for no language: there, every trigram
+    is equally likely.  It takes words that fit no learned language.
+    """
     at, buckets, scripts, begins, text_start = _scan([t or "" for t in texts])
     if not len(at) or not model.names:
-        return [unknown] * len(texts)
+        return [None] * len(texts)
     word = np.flatnonzero(begins)
     scores = np.add.reduceat(model.scores[buckets], word, axis=0)
     written = model.written[scripts[word]]
     # Far below any real score: another language's script rules a word out.
     scores = np.where(written, scores, scores.min() - 1000.0)
-    scores[~written.any(axis=1)] = 0.0
     sizes = np.diff(np.append(word, len(at)))
+    if reject:
+        scores = np.column_stack([scores, -sizes * np.log(BUCKETS)])
+    else:
+        scores[~written.any(axis=1)] = 0.0
     starts = at[word]
     ends = at[np.append(word[1:], len(at)) - 1] + 1
     first = np.searchsorted(starts, text_start)
+    return [(text_start[i], best_path(scores[own]), sizes[own], starts[own], ends[own])
+            if own.start < own.stop else None
+            for i, own in enumerate(map(slice, first[:-1], first[1:]))]
+
+
+def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str, float, list]]:
+    """Per text: its language, the share of its letters in spans of that
+    language, and the spans as ``(start, end, lang)`` in code points."""
     out = []
-    for i in range(len(texts)):
-        own = slice(first[i], first[i + 1])
-        if own.start == own.stop:
-            out.append(unknown)
+    for found in _label_words(texts, model):
+        if found is None:
+            out.append((UNKNOWN, 0.0, []))
             continue
-        path = best_path(scores[own])
-        letters = np.bincount(path, weights=sizes[own], minlength=len(model.names))
+        text_start, path, sizes, starts, ends = found
+        letters = np.bincount(path, weights=sizes, minlength=len(model.names))
         top = int(letters.argmax())
         edge = np.flatnonzero(np.diff(path)) + 1
-        span_starts = starts[own][np.concatenate([[0], edge])] - text_start[i]
-        span_ends = ends[own][np.concatenate([edge - 1, [len(path) - 1]])] - text_start[i]
+        firsts, lasts = np.concatenate([[0], edge]), np.concatenate([edge - 1, [len(path) - 1]])
         spans = [{"start": int(s), "end": int(e), "lang": model.names[path[k]]}
-                 for s, e, k in zip(span_starts, span_ends, np.concatenate([[0], edge]))]
+                 for s, e, k in zip(starts[firsts] - text_start, ends[lasts] - text_start, firsts)]
         out.append((model.names[top], float(letters[top] / letters.sum()), spans))
     return out
 
@@ -221,23 +243,32 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     return labelled.withColumnRenamed("id", id_col)
 
 
-def fit_learned_languages(texts: list[str | None], model: LanguageModel) -> np.ndarray:
-    """Whether each text has letters that a learned language is written in, or
-    any letters when nothing was learned."""
-    at, _, scripts, _, text_start = _scan([t or "" for t in texts])
-    if model.names:
-        at = at[model.written.any(axis=1)[scripts]]
-    return np.diff(np.searchsorted(at, text_start)) > 0
+def known_shares(texts: list[str | None], model: LanguageModel) -> np.ndarray:
+    """The share of each text's letters in spans of any learned language; 0 for a
+    text without letters."""
+    return np.array([0.0 if found is None else
+                     found[2][found[1] < len(model.names)].sum() / found[2].sum()
+                     for found in _label_words(texts, model, reject=True)])
 
 
-def _keep_fitting(model, text_col, batches):
+def _keep_known(model, text_col, least, batches):
     for batch in batches:
         for part in text_slices(batch, text_col, 2 << 20):
             texts = part.column(part.schema.get_field_index(text_col)).to_pylist()
-            yield part.filter(pa.array(fit_learned_languages(texts, model)))
+            if model.names:
+                kept = known_shares(texts, model) >= least
+            else:
+                at, _, _, _, text_start = _scan([t or "" for t in texts])
+                kept = np.diff(np.searchsorted(at, text_start)) > 0
+            yield part.filter(pa.array(kept))
+
 
+def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                         least: float = KNOWN_SHARE) -> DataFrame:
+    """The documents, all columns unchanged, with at least this share of their
+    letters in spans of learned languages, however many these are.
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The documents, all columns unchanged, that fit at least one learned
-    language; texts in several languages stay, texts without letters go."""
-    return docs.mapInArrow(partial(_keep_fitting, model, text_col), docs.schema)
+    Random letters and languages that were not learned go, as do texts that are NULL
+    or have no letter.  When nothing was learned, every text with a letter stays.
+    """
+    return docs.mapInArrow(partial(_keep_known, model, text_col, least), docs.schema)

@@ -190,10 +190,24 @@ def test_languages(spark):
     several = spark.createDataFrame([(1, " ".join(text(x, 20) for x in parts)), (2, "αβγ δεζ"), (3, "1 2")],
                                     "doc_id long, text string")
     assert {r.doc_id for r in keep_known_languages(several, model).collect()} == {1}
+    letters = list("abcdefghijklmnopqrstuvwxyz")  # random ones are no language
+    noise = [" ".join("".join(rng.choice(letters, 7)) for _ in range(n)) for n in (5, 40, 400)]
+    rows = [(1, noise[0]), (2, noise[1]), (3, noise[2]), (4, f"{text('aa', 40)} {noise[0]}"),
+            (5, f"{text('aa', 5)} {noise[2]}"), (6, "ing"), (7, "\u2764\ufe0f 1\ufe0f\u20e3")]
+    mixed = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in keep_known_languages(mixed, model).collect()} == {4, 6}
     nothing = learn_languages(known.where("lang is null"))
     assert {r.doc_id for r in keep_known_languages(several, nothing).collect()} == {1, 2}
 
 
+def test_marks_and_unassigned_characters_are_no_letters(spark):
+    known = spark.createDataFrame([("some words here", "aa"), ("\u4e00\u4e8c\u4e09", "bb")], "text string, lang string")
+    texts = ["\u2764\ufe0f", "1\ufe0f\u20e3", "\u0301", "\U000e0041", "\U000f0000", "e\u0301", "\u4e00"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in identify_languages(docs, learn_languages(known)).collect()}
+    assert [got[i] for i in range(7)] == ["und"] * 5 + ["aa", "bb"]
+
+
 def test_best_path_equals_full_search():
     rng = np.random.default_rng(2)
     from itertools import product
