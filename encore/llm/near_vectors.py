@@ -35,9 +35,6 @@ MOST_LISTS = 1_024
 SUBSPACES = 8
 CODEWORDS = 256
 BLOCK_VECTORS = 1_024
-# A neighbour's offset has no preferred direction, so along any one direction
-# it stays within a few standard deviations, distance / sqrt(dimensions).
-PROBE_DEVIATIONS = 4.0
 
 
 @dataclass(frozen=True)
@@ -108,7 +105,9 @@ def index_vectors(units: np.ndarray, index: VectorIndex, reach: float):
     # Distance from each vector to the border between its list and another.
     gaps = np.sqrt(_distances(index.centroids, index.centroids))[own]
     border = (squared - squared[np.arange(len(own)), own][:, None]) / np.maximum(2 * gaps, 1e-9)
-    near = border <= reach * min(1.0, PROBE_DEVIATIONS / np.sqrt(units.shape[1]))
+    # A neighbour in that list lies beyond the border, so no link is missed; the
+    # allowance is for single precision.
+    near = border <= reach + 1e-3
     # A pair is looked up once, from the list with the lower number.
     near &= np.arange(len(index.centroids)) > own[:, None]
     return own, codes, errors, [np.flatnonzero(row) for row in near]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.llm.chat import format_conversations, learned_text, read_turns
-from encore.llm.near_vectors import near_duplicate_vectors
+from encore.llm.near_vectors import fit_index, index_vectors, near_duplicate_vectors, unit_vectors
 from encore.llm.url_rules import judge_urls
 from encore.llm.warc import read_warc, split_records, write_warc
 
@@ -79,3 +79,19 @@ def test_near_vectors_match_brute_force(spark):
     assert sum(r.n_links for r in got) >= 0.98 * linked.sum() > 0
     assert all(found[i].n_links <= n for i, n in enumerate(linked.sum(1)))
     assert all(found[i].n_links == 0 and found[i].kept for i in [*range(5000, 5006), 6000])
+
+
+@pytest.mark.parametrize("dimensions", [64, 256, 768])
+def test_linked_vectors_share_a_list(dimensions):
+    # Most embeddings vary along a few strong directions.
+    rng = np.random.default_rng(5)
+    strong = rng.normal(size=(5000, 8)) @ rng.normal(size=(8, dimensions))
+    units = unit_vectors((strong + 0.3 * rng.normal(size=strong.shape)).tolist())
+    own, _, _, probes = index_vectors(units, fit_index(units, 24), float(np.sqrt(2 - 2 * 0.93)))
+    listed = np.zeros((len(units), 24), dtype=bool)
+    listed[np.arange(len(units)), own] = True
+    for row, lists in zip(listed, probes):
+        row[lists] = True
+    a, b = np.nonzero(np.triu(units @ units.T >= 0.93, 1))
+    assert len(a) > 1000 and len(set(own)) == 24
+    assert (listed[a, own[b]] | listed[b, own[a]]).all()
