@@ -243,7 +243,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id",
 
     sample = (classes.orderBy(F.xxhash64("node")).limit(SAMPLE_VECTORS)
               .select("vector").toPandas()["vector"])
-    n_lists = min(MOST_LISTS, max(1, classes.count() // VECTORS_PER_LIST))
+    # Only vectors of one label meet in a list, so the largest label sets their number.
+    largest = classes.groupBy("label").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    n_lists = min(MOST_LISTS, max(1, largest // VECTORS_PER_LIST))
     sizes = [r[0] for r in classes.select(F.size("vector")).distinct().collect()]
     by_size = sample.groupby(sample.map(len)).apply(list).to_dict() if len(sample) else {}
     indexes = {n: fit_index(unit_vectors(by_size.get(n) or [[1.0] * n]), n_lists) for n in sizes}

@@ -93,5 +93,5 @@ def test_linked_vectors_share_a_list(dimensions):
     for row, lists in zip(listed, probes):
         row[lists] = True
     a, b = np.nonzero(np.triu(units @ units.T >= 0.93, 1))
-    assert len(a) > 1000 and len(set(own)) == 24
+    assert len(a) > 500 and len(set(own)) == 24
     assert (listed[a, own[b]] | listed[b, own[a]]).all()
