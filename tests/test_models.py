@@ -197,7 +197,8 @@ def test_draws_are_items_the_user_lacks(spark):
     pos = spark.createDataFrame([(u, i, n) for u, n in owned.items() for i in range(n)],
                                 "user long, item int, n_owned long")
     lacked = warp._lacked_items(pos, 100)
-    rows = warp.draw_negatives(pos, lacked, 100, 10, 0, 0).collect()
+    marked = warp.mark_owned_draws(pos, 100, 10, seed=0, epochs=3)
+    rows = warp.draw_negatives(marked, lacked, 100, 10, 0, 2).collect()
     assert len(rows) == 1 + 50 + 90 + 99
     for r in rows:
         assert len(r.draws) == 10
