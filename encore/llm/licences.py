@@ -5,10 +5,15 @@ by the Dice coefficient of their sets of word bigrams.  A passage may begin and
 end at any word, across lines and paragraphs, and is at most half as long again
 as the template.  It can only reach the threshold where enough of a template's
 bigrams lie close together, so passages are compared there alone.
+
+Licences with a version are only found where their version stands.  Headings such
+as "MIT License" and lines such as "License: MIT" are too short to tell from prose,
+so they count where they are all there is in a line.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from importlib.resources import files
@@ -126,15 +131,35 @@ TEMPLATES = {
     ALL_RIGHTS_RESERVED: ["All rights reserved."],
 }
 
+# Headings that name a licence.
+TITLES = {
+    "MIT": "MIT License",
+    "ISC": "ISC License",
+    "Zlib": "zlib License",
+    "Apache-2.0": "Apache License 2.0",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "MPL-2.0": "Mozilla Public License 2.0",
+    "GPL-2.0": "GNU General Public License v2.0",
+    "GPL-3.0": "GNU General Public License v3.0",
+    "LGPL-2.1": "GNU Lesser General Public License v2.1",
+    "LGPL-3.0": "GNU Lesser General Public License v3.0",
+    "AGPL-3.0": "GNU Affero General Public License v3.0",
+}
+
 
 @dataclass(frozen=True)
 class _Template:
     """``numbers`` are the places of its distinct bigrams among those of all
-    templates; ``length`` counts repeated bigrams too."""
+    templates; ``length`` counts repeated bigrams too.  ``version`` is the place of
+    the bigram that states the version, or -1.  A passage like a template with
+    ``fills_line`` has its lines to itself."""
 
     licence: str
     numbers: np.ndarray
     length: int
+    version: int
+    fills_line: bool
 
 
 def _bigrams(words: np.ndarray) -> np.ndarray:
@@ -146,7 +171,15 @@ def _bigrams(words: np.ndarray) -> np.ndarray:
 def _words(texts: pa.Array):
     data, offsets = text_bytes(texts)
     starts, ends = word_bounds(data, offsets, _SEPARATORS)
-    return offsets, starts, ends, hash_spans(data, starts, ends)
+    return data, offsets, starts, ends, hash_spans(data, starts, ends)
+
+
+def _version_bigram(licence: str, own: np.ndarray) -> np.uint64 | None:
+    """The bigram among ``own`` that states the version in the licence's name."""
+    number = re.search(r"(\d+)\.(\d+)$", licence)
+    forms = [f"{number[1]} {number[2]}", f"version {number[1]}"] if number else []
+    stated = (_bigrams(_words(pa.array([form]))[-1])[0] for form in forms)
+    return next((bigram for bigram in stated if bigram in own), None)
 
 
 @dataclass(frozen=True)
@@ -157,21 +190,33 @@ class Templates:
     bigrams: np.ndarray
 
 
-def prepare_templates(texts: list[tuple[str, str]]) -> Templates:
-    """Templates from pairs of licence and text; texts of one word match nothing."""
-    listed = [(licence, _bigrams(_words(pa.array([text]))[3])) for licence, text in texts]
-    every = np.unique(np.concatenate([np.zeros(0, np.uint64), *[own for _, own in listed]]))
-    return Templates([_Template(licence, np.searchsorted(every, np.unique(own)).astype(np.int32),
-                                len(own)) for licence, own in listed if len(own)], every)
+def prepare_templates(texts: list[tuple[str, str]],
+                      lines: list[tuple[str, str]] = ()) -> Templates:
+    """Templates from pairs of licence and text; texts of one word match nothing.
+    Those in ``lines`` are only found where they fill a line."""
+    listed = [(licence, _bigrams(_words(pa.array([text]))[-1]), fills_line)
+              for pairs, fills_line in ((texts, False), (lines, True)) for licence, text in pairs]
+    every = np.unique(np.concatenate([np.zeros(0, np.uint64), *[own for _, own, _ in listed]]))
+    templates = []
+    for licence, own, fills_line in listed:
+        if len(own):
+            version = _version_bigram(licence, own)
+            templates.append(_Template(
+                licence, np.searchsorted(every, np.unique(own)).astype(np.int32), len(own),
+                -1 if version is None else int(np.searchsorted(every, version)), fills_line))
+    return Templates(templates, every)
 
 
 @lru_cache(maxsize=1)
 def default_templates() -> Templates:
-    """The notices in ``TEMPLATES`` and the texts in the folder licence_texts."""
+    """The notices in ``TEMPLATES``, the texts in the folder licence_texts, and for
+    each of these licences its SPDX tag, its title and the line "License: ..."."""
     texts = [(licence, text) for licence, own in TEMPLATES.items() for text in own]
     for file in (files("encore.llm") / "licence_texts").iterdir():
         texts.append((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")))
-    return prepare_templates(texts)
+    names = sorted({licence for licence, _ in texts} - {ALL_RIGHTS_RESERVED})
+    texts += [(name, f"SPDX-License-Identifier: {name}") for name in names]
+    return prepare_templates(texts, [*TITLES.items(), *[(name, f"License: {name}") for name in names]])
 
 
 def best_window(bigrams: np.ndarray, shared: np.ndarray, size: int,
@@ -218,7 +263,7 @@ def scan_texts(texts: pa.Array, templates: Templates | None = None,
     """Licences found in each text, best first, with the passage's bytes."""
     templates = templates or default_templates()
     every = templates.bigrams
-    offsets, starts, ends, words = _words(texts)
+    data, offsets, starts, ends, words = _words(texts)
     found: list[dict[str, dict]] = [{} for _ in range(len(texts))]
     if len(words) < 2 or not len(every):
         return [[] for _ in found]
@@ -229,6 +274,16 @@ def scan_texts(texts: pa.Array, templates: Templates | None = None,
     number = number[listed]
     # Dice = 2 |A & T| / (|A| + |T|) is at most 2 min / (min + max).
     ratio = (2 - min_dice) / min_dice
+
+    def fills_line(first, last):
+        """Whether the words from ``first`` to ``last`` are alone in their lines."""
+        row = rows[first]
+        before = ends[first - 1] if first and rows[first - 1] == row else offsets[row]
+        after = (starts[last + 1] if last + 1 < len(words) and rows[last + 1] == row
+                 else offsets[row + 1])
+        return ((before == offsets[row] or 10 in data[before:starts[first]])
+                and (after == offsets[row + 1] or 10 in data[ends[last]:after]))
+
     # Texts lie too far apart for a passage to reach from one into the next.
     apart = listed + rows[listed] * (int(ratio * max(t.length for t in templates.listed)) + 1)
     passages = []
@@ -248,17 +303,21 @@ def scan_texts(texts: pa.Array, templates: Templates | None = None,
         lengths = np.unique(np.linspace(least, ratio * template.length, 12).astype(int))
         # Runs that overlap are one region; a passage lies in one region.
         for group in np.split(dense, np.flatnonzero(np.diff(dense) >= least) + 1):
-            hits = listed[own[group[0]:group[-1] + least]]
+            places = own[group[0]:group[-1] + least]
+            hits = listed[places]
             first = hits[0]
             shared = np.zeros(hits[-1] - first + 1, dtype=bool)
             shared[hits - first] = True
             start, end, dice = best_window(bigrams[first:hits[-1] + 1], shared, size, lengths)
-            if dice >= min_dice:
-                passages.append((-dice, start - end, template.licence, int(first + start),
-                                 int(first + end)))
-    # A passage belongs to the template it is most like, the longer one of equals.
+            start, end = int(first + start), int(first + end)
+            inside = number[places[(hits >= start) & (hits < end)]]
+            if (dice >= min_dice and (template.version < 0 or template.version in inside)
+                    and (not template.fills_line or fills_line(start, end))):
+                passages.append((template.fills_line, -dice, start - end, template.licence, start, end))
+    # A passage belongs to the template it is most like, the longer one of equals;
+    # titles go last, as they often stand above the text.
     taken = np.zeros(len(words), dtype=bool)
-    for less_dice, _, licence, first, last in sorted(passages):
+    for _, less_dice, _, licence, first, last in sorted(passages):
         if 2 * taken[first:last + 1].sum() < last + 1 - first:
             taken[first:last + 1] = True
             row = rows[first]
@@ -286,7 +345,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """The licences named or quoted in each document.
 
     ``templates`` is a table of ``licence`` and ``text`` to look for, read on
-    the driver; by default common licences are (see ``default_templates``).
+    the driver; by default common licences are (see ``default_templates``).  Where a
+    licence's name ends in a version that its text states, a passage must state it too.
 
     Returns one row per document: the id, ``licence`` and ``dice`` of the best
     match (NULL where none reaches 0.8) and ``matches``, the best passage for
