@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from collections import deque
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +60,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one with
     the largest id is the response and the others revisit it.  A NULL payload
     is empty.  A page without an id cannot be referred to and is a response.
+    Pages that repeat the largest id are all responses.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     keyed = (pages.select(F.col(id_col).cast("string").alias("id"), F.col(id_col).alias("key"),
@@ -115,37 +117,66 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     segments.select(value.alias("value")).write.text(path, compression="gzip", lineSep="\r\n")
 
 
+def _header(head: bytes) -> dict[str, str]:
+    return {k.strip().lower().decode("latin-1"): v.strip().decode("utf-8", "replace")
+            for k, _, v in (line.partition(b":") for line in head.split(b"\r\n")[1:])}
+
+
 def split_records(pieces):
-    """Whole records from the pieces of one archive, cut at every version mark.
+    """Records from the pieces of one archive, cut at every version mark.
 
     A mark inside a record leaves it short of its stated length, and the next
-    piece continues it.  Yields the header fields, lower-cased, and the block.
+    pieces continue it.  Where they don't end as a record does, it was cut off, and
+    they are records of their own.  Yields the header fields, lower-cased, the block
+    and whether all of it is there.
     """
-    held = b""
-    for piece in pieces:
-        held = held + _VERSION.encode() + piece if held else piece
-        head, mark, rest = held.partition(b"\r\n\r\n")
-        if not mark:
-            continue
-        fields = {k.strip().lower().decode("latin-1"): v.strip().decode("utf-8", "replace")
-                  for k, _, v in (line.partition(b":") for line in head.split(b"\r\n")[1:])}
-        length = int(fields.get("content-length", 0))
-        if len(rest) >= length:
-            yield fields, rest[:length]
-            held = b""
+    pieces, waiting, mark = iter(pieces), deque(), _VERSION.encode()
+    held, size, end = [], 0, None
+    while True:
+        piece = waiting.popleft() if waiting else next(pieces, None)
+        if piece is not None:
+            if not held and not piece.strip():
+                continue
+            held.append(piece)
+            size += len(piece) + len(mark)
+            if end is None:
+                head, blank, _ = mark.join(held).partition(b"\r\n\r\n")
+                if not blank:
+                    continue
+                fields = _header(head)
+                stated = fields.get("content-length", "")
+                start = len(head) + len(blank)
+                end = start + (int(stated) if stated.isdigit() else 0)
+            if size - len(mark) < end:
+                continue
+            record = mark.join(held)
+            # Two ids in a header: the first record was cut off inside its own.
+            if not record[end:].strip() and head.lower().count(b"\r\nwarc-record-id:") < 2:
+                yield fields, record[start:end], True
+                held, size, end = [], 0, None
+                continue
+        if not held:
+            return
+        head, _, rest = held[0].partition(b"\r\n\r\n")
+        yield _header(head), rest, False
+        waiting.extendleft(reversed(held[1:]))
+        held, size, end = [], 0, None
 
 
 def decode_http(block: bytes) -> tuple[bytes, int | None]:
     """The payload of an HTTP response, without chunked framing, and the length
-    that its header states."""
+    that its header states.  The payload is None where its framing is broken."""
     head, _, body = block.partition(b"\r\n\r\n")
     stated = re.search(rb"(?im)^content-length:\s*(\d+)", head)
     if not re.search(rb"(?im)^transfer-encoding:\s*chunked", head):
         return body, int(stated[1]) if stated else None
     parts, at = [], 0
     while True:
-        line_end = body.index(b"\r\n", at)
-        size = int(body[at:line_end].split(b";")[0], 16)
+        line_end = body.find(b"\r\n", at)
+        digits = body[at:max(line_end, at)].split(b";")[0].strip()
+        if not re.fullmatch(rb"[0-9A-Fa-f]+", digits):
+            return None, None
+        size = int(digits, 16)
         if size == 0:
             return b"".join(parts), None
         parts.append(body[line_end + 2:line_end + 2 + size])
@@ -155,7 +186,7 @@ def decode_http(block: bytes) -> tuple[bytes, int | None]:
 _FIELDS = ["warc-type", "warc-record-id", "warc-segment-origin-id", "warc-segment-number",
            "warc-segment-total-length", "warc-payload-digest", "warc-refers-to", "warc-target-uri"]
 _PARSED = ("type string, record string, origin string, segment string, total string, "
-           "digest string, refers_to string, url string, block binary")
+           "digest string, refers_to string, url string, block binary, whole boolean")
 
 
 def _parse(batches):
@@ -179,15 +210,15 @@ def _parse(batches):
 
     out, size = [], 0
     names = [f.split()[0] for f in _PARSED.split(", ")]
-    types = [pa.string()] * len(_FIELDS) + [pa.binary()]
+    types = [pa.string()] * len(_FIELDS) + [pa.binary(), pa.bool_()]
 
     def batch():
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
     for file in files(pieces()):
-        for fields, block in split_records(file):
-            out.append([*(fields.get(f) for f in _FIELDS), block])
+        for fields, block, whole in split_records(file):
+            out.append([*(fields.get(f) for f in _FIELDS), block, whole])
             size += len(block)
             if size > 4 << 20:
                 yield batch()
@@ -207,8 +238,8 @@ def _decode(batches):
                     rows.append((None, stated, digest, whole))
                     continue
                 own = payload is not None and base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                rows.append((payload, len(payload) if whole else None, own or digest,
-                             whole and own == digest))
+                rows.append((payload, None if payload is None else len(payload), own or digest,
+                             bool(own) and digest in (own, None)))
             payloads, sizes, digests, intact = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [*part.columns[:4], pa.array(payloads, pa.binary()), pa.array(sizes, pa.int64()),
@@ -224,14 +255,16 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     stands for), ``record_type``, ``payload`` (NULL for revisits),
     ``payload_bytes``, ``payload_digest`` (base32 SHA-1, computed from the
     payload where there is one) and ``is_intact`` (all segments are there, their
-    length is right and the digest agrees).  Records that repeat an id and
-    payload come back as often as they were written.
+    length is right and the digest, if stated, agrees).  A record that was cut off
+    comes back without a payload and is not intact.  Records that repeat an id and
+    payload come back as often as they were written.  Archives of other writers
+    may hold further kinds of records, which are left out.
     """
     pieces = spark.read.text(path, lineSep=_VERSION).select(
         F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece"))
     parsed = pieces.mapInArrow(_parse, _PARSED)
     columns = ["record", "url", "refers_to", "type", "digest", "block"]
-    whole = parsed.where("segment is null").select(*columns, F.lit(True).alias("whole"))
+    whole = parsed.where("segment is null").select(*columns, "whole")
 
     segment = F.struct(F.col("segment").cast("int").alias("number"), "block")
     ordered = F.sort_array(F.collect_set(segment))
@@ -249,9 +282,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
               .select(*columns, "whole"))
 
     def page(column):
-        return F.nullif(F.regexp_extract(column, "^<urn:page:(.*)>$", 1), F.lit(""))
+        return F.nullif(F.regexp_extract(column, "^<(?:urn:page:)?(.*)>$", 1), F.lit(""))
 
-    return (whole.union(joined)
+    return (whole.union(joined).where("coalesce(type, 'response') in ('response', 'revisit')")
             .select(page("record").alias("id"), "url", page("refers_to").alias("refers_to"),
                     F.col("type").alias("record_type"), F.regexp_replace("digest", "^sha1:", "").alias("digest"),
                     "block", "whole")

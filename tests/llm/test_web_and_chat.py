@@ -41,8 +41,40 @@ def test_warc_round_trip(spark, tmp_path, segment):
         assert got[i].payload_bytes == len(html[i].encode())
 
 
-def test_cut_off_record_is_not_returned():
-    assert list(split_records([b"", b"1\r\nContent-Length: 9\r\n\r\nshort"])) == []
+def test_cut_off_records_are_marked():
+    # Made-up records: two cut off, in the payload and in the header, before whole ones.
+    pieces = [b"", b"1\r\nWARC-Record-ID: a\r\nContent-Length: 9\r\n\r\nshort",
+              b"1\r\nWARC-Record-ID: b\r\nContent-Length: 11\r\n\r\nxy", b"34\r\n\r\n",
+              b"1\r\nWARC-Record-ID: c\r\nContent-L", b"1\r\nWARC-Record-ID: d\r\nX: http://",
+              b"1\r\nContent-Length: 1\r\n\r\nz\r\n\r\n", b"1\r\nWARC-Record-ID: e\r\nContent-Length: 5\r\n\r\n"]
+    got = [(f["warc-record-id"], block, whole) for f, block, whole in split_records(pieces)]
+    assert got == [("a", b"short", False), ("b", b"xyWARC/1.34", True), ("c", b"", False),
+                   ("d", b"z", True), ("e", b"", False)]
+
+
+def test_reading_archives_of_other_writers(spark, tmp_path):
+    # Made-up archive: a record about the crawl, a page, one with broken framing, one cut off.
+    http = "HTTP/1.1 200 OK\r\n"
+    chunked = f"{http}Transfer-Encoding: chunked\r\n\r\nzz"
+    records = [("warcinfo", "software: x"), ("response", f"{http}\r\nhello"), ("response", chunked)]
+    text = "".join(f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{i}>\r\n"
+                   f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n" for i, (kind, block) in enumerate(records))
+    text += "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:3>\r\nContent-Length: 99\r\n\r\nHTTP"
+    (tmp_path / "a.warc").write_bytes(text.encode())
+    got = {r.id: (r.payload, r.is_intact) for r in read_warc(spark, str(tmp_path)).collect()}
+    assert got == {"urn:uuid:1": (b"hello", True), "urn:uuid:2": (None, False), "urn:uuid:3": (None, False)}
+
+
+def test_odd_pages(spark, tmp_path):
+    # Made-up pages: a repeated id, a missing id, a long payload and a column with a clashing name.
+    rows = [(1, None, "a" * 300_000), (1, "u", "b"), (None, "u", "b"), (2, "http://x/WARC/1.1", "c")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("digest", F.lit("x"))
+    write_warc(pages, str(tmp_path / "w"))
+    got = sorted((r.id or "", len(r.payload), r.is_intact) for r in read_warc(spark, str(tmp_path / "w")).collect()
+                 if r.payload is not None)
+    assert got == [("", 1, True), ("1", 1, True), ("1", 300_000, True), ("2", 1, True)]
+    write_warc(pages.limit(0), str(tmp_path / "none"))
+    assert read_warc(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_chat_round_trip(spark):
