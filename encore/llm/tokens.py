@@ -1,9 +1,9 @@
 """Fast tokenization of text columns with a word-level cache.
 
-A tokenizer that drops white space gives a word the same ids wherever it
-stands, so each distinct word is tokenized once per worker process and texts
-are assembled from the cached ids with array operations.  Tokenizers that
-keep white space encode whole texts.
+A tokenizer that drops white space and case gives a word the same ids wherever
+and however it stands, so each distinct word is tokenized once per worker process
+and texts are assembled from the cached ids with array operations.  Tokenizers
+that keep white space or case encode whole texts.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ class WordCachedTokenizer:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         first, second, both = self._encode([*_SAMPLE, "\n ".join(_SAMPLE)])
-        self.by_word = both == first + second and self._ends_word[both].any()
+        cases = self._encode([case(text) for text in _SAMPLE for case in (str.lower, str.upper)])
+        self.by_word = (both == first + second and self._ends_word[both].any()
+                        and cases == [first, first, second, second])
         self._forget()
 
     def _forget(self) -> None:

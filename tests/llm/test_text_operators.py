@@ -1,5 +1,6 @@
 """Text operators on small made-up tables with odd rows, against plain Python."""
 
+import json
 import os
 import re
 from pathlib import Path
@@ -16,7 +17,7 @@ from encore.llm.licences import (
     ALL_RIGHTS_RESERVED, TEMPLATES, scan_licences, scan_texts)
 from encore.llm.mixing import mix_sources, mixed_documents
 from encore.llm.near_texts import band_count, drop_near_copies, near_duplicate_texts
-from encore.llm.packing import pack_documents
+from encore.llm.packing import pack_documents, source_shares
 from encore.llm.tokens import load_tokenizer
 
 # Made-up documents: copies, white space, long and empty texts, missing values.
@@ -156,6 +157,42 @@ def test_packing_covers_every_token(docs):
     assert sorted(lengths)[1:] == [64] * (len(lengths) - 1)
 
 
+def test_packing_keeps_to_target_weights(spark):
+    # Made-up documents of two sources with weights, and of two without.
+    definition = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
+    rows = [(i, "a b c d e f g h i " * (1 + i % 90), "xyz"[i % 3] if i % 50 else None) for i in range(600)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    pieces = pack_documents(docs, definition, weights={"x": 3, "y": 1, "z": 0}).cache()
+    shares = {}
+    for r in source_shares(pieces, 8).collect():
+        shares.setdefault(r.window, {})[r.source] = r.share
+    x_tokens = pieces.where("source = 'x'").agg(F.sum("length")).first()[0]
+    full = x_tokens * 4 // 3 // (8 * 2048)
+    assert full >= 3
+    for window in range(full):
+        assert shares[window] == pytest.approx({"x": 0.75, "y": 0.25}, abs=2 * 512 / (8 * 2048))
+    first_without = pieces.where("source is null or source = 'z'").agg(F.min("sequence_id")).first()[0]
+    assert first_without >= pieces.where("source in ('x', 'y')").agg(F.max("sequence_id")).first()[0]
+    assert pack_documents(docs.limit(0), definition).count() == 0
+
+
+def test_packing_one_long_document(spark):
+    definition = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
+    docs = spark.createDataFrame([(1, "word " * 100_000, "a")], SCHEMA).withColumn("offset", F.lit("x"))
+    pieces = pack_documents(docs, definition).orderBy("start").collect()
+    assert [p.start for p in pieces] == list(range(0, 100_001, 2048))
+    assert sum(p.length for p in pieces) == pieces[0].doc_tokens == 100_001
+
+
+def test_tokenizer_that_keeps_case(spark):
+    definition = json.loads((Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text())
+    definition["normalizer"] = None
+    cached = load_tokenizer(json.dumps(definition))
+    texts = ["hello Hello HELLO", "One two"]
+    ids, _ = cached.encode(pa.array(texts))
+    assert ids.tolist() == sum((cached._tokenizer.encode(t, add_special_tokens=False).ids for t in texts), [])
+
+
 def test_cached_tokenizer_equals_plain_one():
     definition = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
     # Made-up strings with marks, contractions and several scripts.
@@ -261,6 +298,28 @@ def test_full_licence_texts():
     assert {"Apache-2.0", "GPL-3.0", "MPL-2.0", "BSD-3-Clause", "Unlicense", "CC0-1.0"} <= set(texts)
 
 
+def test_short_licence_notices():
+    texts = ["MIT License", "# License: MIT\nimport x", "/* SPDX-License-Identifier: MIT */", "x\n\nLicense: GPL-3.0",
+             "SPDX-License-Identifier: Apache-2.0", "BSD 3-Clause License\n\nCopyright", "SPDX-License-Identifier: CC-BY-NC-4.0",
+             f"MIT License\n\n{TEMPLATES['MIT'][2]}",
+             # Prose about a licence, and versions without a template.
+             "he read the MIT License twice", "License: MIT or not", "Creative Commons Attribution 3.0 International License",
+             "This work is licensed under the GNU General Public License, version 1.", "License: MPL-7.0"]
+    found = scan_texts(pa.array(texts))
+    assert [own[0]["licence"] if own else None for own in found] == [
+        "MIT", "MIT", "MIT", "GPL-3.0", "Apache-2.0", "BSD-3-Clause", "CC-BY-NC-4.0", "MIT"] + [None] * 5
+    assert found[7][0]["end"] - found[7][0]["start"] > 900
+
+
+def test_odd_rows_in_licence_scans(spark):
+    # Made-up rows: repeated and missing ids, a long text, clashing column names.
+    rows = [(1, "word " * 200_000 + "\nMIT License"), (1, "x"), (None, "License: MIT")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("matches", F.lit(1))
+    assert sorted((r.doc_id or 0, r.licence or "") for r in scan_licences(docs).collect()) == [
+        (0, "MIT"), (1, ""), (1, "MIT")]
+    assert scan_licences(docs.limit(0)).count() == 0
+
+
 def test_own_licence_templates(spark):
     # A made-up licence.
     own = spark.createDataFrame([("house", "Free for use in this house"), ("none", None), ("x", "one")],
