@@ -204,3 +204,33 @@ def test_draws_are_items_the_user_lacks(spark):
         assert len(r.draws) == 10
         assert all(owned[r.user] <= draw < 100 for draw in r.draws)
     assert {draw for r in rows if r.user == 2 for draw in r.draws} == set(range(90, 100))
+
+
+def test_short_item_factors_are_not_scored(spark, monkeypatch):
+    import numpy as np
+    monkeypatch.setattr(topk, "USER_BLOCK", 10)
+    monkeypatch.setattr(topk, "ITEM_BLOCK", 20)
+    rng = np.random.default_rng(6)
+    U, V = rng.normal(size=(30, 3)), rng.normal(size=(400, 3))
+    V[40:] *= 0.001
+    uf = spark.createDataFrame(list(enumerate(U.tolist())), "user_id long, features array<float>")
+    vf = spark.createDataFrame(list(enumerate(V.tolist())),
+                               "recording_id int, features array<float>")
+    scored = spark.sparkContext.accumulator(0)
+    score = topk._score_blocks
+
+    def counting(k, batches):
+        def counted():
+            for batch in batches:
+                scored.add(batch.num_rows)
+                yield batch
+        return score(k, counted())
+
+    monkeypatch.setattr(topk, "_score_blocks", counting)
+    lists = {}
+    for r in sorted(catalogue_top_k(uf, vf, 5, "user_id", "recording_id").collect(),
+                    key=lambda r: (r.user_id, r.position)):
+        lists.setdefault(r.user_id, []).append(r.recording_id)
+    assert lists == {u: np.argsort(-row)[:5].tolist() for u, row in enumerate(U @ V.T)}
+    # Of at least 3 * 20 pairs of blocks, those with the long items are left.
+    assert 0 < scored.value < 40
