@@ -63,3 +63,18 @@ def test_rows_leave_before_the_partition_is_read(monkeypatch):
     assert taken == [0] and first.column(positions._LOCAL_BEFORE).to_pylist() == [0, 1]
     assert next(out).column(positions._LOCAL_BEFORE).to_pylist() == [2, 3]
     assert taken == [0, 1]
+
+
+def test_totals_and_copies_need_no_shuffle_of_their_own(spark, capsys):
+    # Made-up listens: some equal rows, one group over several partitions.
+    rows = [(i % 3 if i % 2 else None, i % 40) for i in range(600)]
+    df = spark.createDataFrame(rows, "g int, o int")
+    result = positions.running_positions(df, ["g"], ["o"], total="t", copies="c",
+                                         num_partitions=6)
+    got = {(r.g, r.o): (r.n_before, r.t, r.c) for r in result.collect()}
+    want = {(g, o): (sum(a == g and b < o for a, b in rows), sum(a == g for a, _ in rows),
+                     rows.count((g, o))) for g, o in rows}
+    assert got == want
+    capsys.readouterr()
+    result.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
