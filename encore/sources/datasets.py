@@ -2,7 +2,8 @@
 
 Splits are written as plain Parquet datasets, range-partitioned and sorted by
 (user_id, timestamp) so that a reader scanning one listener touches few
-files.  The range shuffle spreads a very active listener over several files.
+files.  The range shuffle spreads a very active listener over several files; in
+the parts of the training log, such listeners follow after all others.
 
 :func:`write_once` gives restartable writes: each attempt writes its data
 under a fresh folder, and only after the whole write succeeds does it write a
@@ -22,12 +23,16 @@ from encore.sources.listens import TS, USER
 _COMMIT = "_commit"
 
 
+def in_order(df: DataFrame, sort_cols=(USER, TS)) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``sort_cols`` (NULLs first)."""
+    keys = [df[c].asc_nulls_first() for c in sort_cols]
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def write_sorted(df: DataFrame, path: str, mode: str = "errorifexists",
                  sort_cols=(USER, TS)) -> None:
     """Write ``df`` as Parquet ordered by ``sort_cols`` (NULLs first)."""
-    keys = [df[c].asc_nulls_first() for c in sort_cols]
-    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-       .write.mode(mode).parquet(path))
+    in_order(df, sort_cols).write.mode(mode).parquet(path)
 
 
 def filesystem_path(spark: SparkSession, path: str):
@@ -54,7 +59,8 @@ def committed_attempt(spark: SparkSession, target: str) -> str | None:
 
 
 def write_once(df: DataFrame, target: str, sort_cols=(USER, TS)) -> str:
-    """Write ``df`` below ``target`` unless a committed write exists.
+    """Write ``df`` below ``target`` unless a committed write exists; without
+    ``sort_cols`` its rows stay as they lie.
 
     Returns the committed data folder.  A rerun after success writes
     nothing; a rerun after a stop writes a new attempt and commits it.

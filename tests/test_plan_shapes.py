@@ -33,6 +33,14 @@ def test_split_ranges_instead_of_per_listener_window(spark, data, capsys):
     assert text.index("HashAggregate") < text.rindex("Exchange")
 
 
+def test_a_part_of_the_log_is_split_and_ordered_by_one_shuffle(data, capsys):
+    from encore.operators.split import train_rows
+    from encore.plans.prepare import _part_in_order
+    text = plan_of(_part_in_order(data, train_rows), capsys)
+    assert text.count("rangepartitioning(user_id") == 1
+    assert "hashpartitioning" not in text and "Join" not in text
+
+
 def test_beta_lists_cut_each_partition_before_the_shuffle(data, capsys):
     lists = top_lists_by_beta(item_statistics(data.train_counts), (2, 16), 100)
     assert "WindowGroupLimit" in plan_of(lists, capsys)

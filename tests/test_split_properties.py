@@ -41,6 +41,14 @@ def test_split_laws(spark, log):
             assert max(map(key, train)) <= min(map(key, rest))
 
 
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events)
+def test_long_histories_are_split_like_short_ones(spark, log):
+    short = sequence_listens(frame(spark, log))
+    mixed = sequence_listens(frame(spark, log), num_partitions=3, long_history=5)
+    assert Counter(map(tuple, mixed.collect())) == Counter(map(tuple, short.collect()))
+
+
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(events, events)
 def test_item_map_laws(spark, train, test):
