@@ -234,3 +234,40 @@ def test_short_item_factors_are_not_scored(spark, monkeypatch):
     assert lists == {u: np.argsort(-row)[:5].tolist() for u, row in enumerate(U @ V.T)}
     # Of at least 3 * 20 pairs of blocks, those with the long items are left.
     assert 0 < scored.value < 40
+
+
+def test_warp_blocks_put_out_one_gradient_per_item(spark, monkeypatch):
+    train, _ = planted(spark)
+    items = spark.range(80).select(F.col("id").cast("int").alias("recording_id"))
+    rows, gradients = [], warp._block_gradients
+    sent = spark.sparkContext.accumulator(0)
+
+    def counted(n_items, rank, pairs, factors):
+        found = gradients(n_items, rank, pairs, factors)
+        sent.add(factors.num_rows + found.num_rows)
+        return found
+
+    monkeypatch.setattr(warp, "_block_gradients", counted)
+    for pairs in (10_000, 600):
+        monkeypatch.setattr(warp, "BLOCK_PAIRS", pairs)
+        model = fit_warp(train.select("user_id", "recording_id"), items, "user_id", "recording_id", epochs=2)
+        rows.append({(r.side, r.id): [r[f"f{k}"] for k in range(10)] for r in model.factors.collect()})
+    # 2,400 pairs draw 24,000 items in an epoch; users and items of one and of four blocks move instead.
+    assert 0 < sent.value <= 2 * 2 * ((200 + 80) + (200 + 4 * 80))
+    assert rows[0].keys() == rows[1].keys()
+    assert all(rows[0][key] == pytest.approx(rows[1][key], abs=1e-9) for key in rows[0])
+
+
+def test_draws_from_windows_cover_the_catalogue(spark, monkeypatch):
+    monkeypatch.setattr(warp, "WINDOW_ITEMS", 200)
+    pos = spark.range(3000).select(F.col("id").alias("user"), (F.col("id") % 1000).cast("int").alias("item"),
+                                  F.lit(1).cast("long").alias("n_owned"))
+    marked = warp.mark_owned_draws(pos, 1000, 10, seed=0, epochs=2, n_blocks=5)
+    rows = warp.draw_negatives(marked, None, 1000, 10, 0, 1, n_blocks=5).collect()
+    assert len(rows) == 3000
+    assert all(r.item not in r.draws and len(r.draws) == 10 for r in rows)
+    assert {draw for r in rows for draw in r.draws} == set(range(1000))
+    by_block = {r.block: set() for r in rows}
+    for r in rows:
+        by_block[r.block] |= set(r.draws)
+    assert len(by_block) == 5 and all(len(drawn) <= 200 for drawn in by_block.values())
