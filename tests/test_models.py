@@ -236,6 +236,39 @@ def test_short_item_factors_are_not_scored(spark, monkeypatch):
     assert 0 < scored.value < 40
 
 
+@pytest.mark.parametrize("played", [0, 20])
+def test_items_are_cut_once_and_played_ones_do_not_widen_the_search(spark, monkeypatch, played):
+    import numpy as np
+    monkeypatch.setattr(topk, "USER_BLOCK", 10)
+    monkeypatch.setattr(topk, "ITEM_BLOCK", 40)
+    rng = np.random.default_rng(8)
+    U, V = rng.normal(size=(60, 3)), rng.normal(size=(400, 3))
+    V[40:] *= 0.001
+    uf = spark.createDataFrame(list(enumerate(U.tolist())), "user_id long, features array<float>")
+    vf = spark.createDataFrame(list(enumerate(V.tolist())),
+                               "recording_id int, features array<float>")
+    exclude = (spark.createDataFrame([(u, i) for u in range(60) for i in range(40, 40 + played)],
+                                     "user_id long, recording_id int") if played else None)
+    cut_rows, scored = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(batches, total):
+        for batch in batches:
+            total.add(batch.num_rows)
+            yield batch
+
+    cut, score = topk._cut_blocks, topk._score_blocks
+    monkeypatch.setattr(topk, "_cut_blocks", lambda size, batches: cut(size, counted(batches, cut_rows)))
+    monkeypatch.setattr(topk, "_score_blocks", lambda k, batches: score(k, counted(batches, scored)))
+    lists = {}
+    for r in sorted(catalogue_top_k(uf, vf, 5, "user_id", "recording_id", exclude).collect(),
+                    key=lambda r: (r.user_id, r.position)):
+        lists.setdefault(r.user_id, []).append(r.recording_id)
+    assert lists == {u: np.argsort(-row)[:5].tolist() for u, row in enumerate(U @ V.T)}
+    assert cut_rows.value == 60 + 400
+    # Of at least 6 * 10 pairs of blocks, those with the long items are left.
+    assert 0 < scored.value < 45
+
+
 def test_warp_blocks_put_out_one_gradient_per_item(spark, monkeypatch):
     train, _ = planted(spark)
     items = spark.range(80).select(F.col("id").cast("int").alias("recording_id"))
